@@ -49,7 +49,7 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName)
     y, m, d = _col(year), _col(month), _col(day)
     text = F.concat_ws("-", y.cast("string"), m.cast("string"), d.cast("string"))
     return F.when(
-        y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(text, F.lit("y-M-d"))
+        y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(text, "y-M-d")
     )
 
 
