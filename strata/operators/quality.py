@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.specs import RangeRule
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -23,7 +23,7 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table, copies and null keys included."""
-    return _union_all(
+    return union_all(
         [
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table_name"), "n_rows"
@@ -55,7 +55,7 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).alias("n_duplicates"),
             )
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def cleaning_audit(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -79,7 +79,7 @@ def cleaning_audit(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
                 "removed_null_key",
             )
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -114,7 +114,7 @@ def describe_numeric(measures: Mapping[str, tuple[DataFrame, Column]]) -> DataFr
                 F.max(v).alias("max_value"),
             ).select(F.lit(name).alias("measure"), "n", "mean", "stddev", "min_value", "max_value")
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def range_audit(checks: Sequence[tuple[DataFrame, RangeRule]]) -> DataFrame:
@@ -138,7 +138,7 @@ def range_audit(checks: Sequence[tuple[DataFrame, RangeRule]]) -> DataFrame:
                 "n_null",
             )
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def partition_reconcile(source: DataFrame, written: DataFrame, by: str) -> DataFrame:
@@ -199,7 +199,7 @@ def header_conformance(
                 ).alias("matches"),
             )
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def encoding_audit(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
@@ -224,4 +224,4 @@ def encoding_audit(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
             )
             .select(F.lit(name).alias("file_name"), "n_lines", "n_ascii", "n_utf8", "n_invalid")
         )
-    return _union_all(frames)
+    return union_all(frames)

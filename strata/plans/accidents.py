@@ -30,7 +30,13 @@ from strata.functions import (
 )
 from strata.operators import aggregate, clean, quality, sketch, window
 from strata.operators.join import join_child_parent
-from strata.sources import gold_write, parquet_write_partitioned, read_table, silver_scan_pruned
+from strata.sources import (
+    gold_write,
+    parquet_write_partitioned,
+    read_table,
+    silver_scan_pruned,
+    upsert_by_key,
+)
 from strata.specs import (
     ACCIDENT_TABLES,
     BIRTH_YEAR_RULE,
@@ -120,7 +126,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def null_counts_per_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls per column of each cleaned table, zero counts included."""
     cleaned = clean_all(load_all_raw(spark, source_dir))
-    return quality._union_all([quality.null_counts(df, name) for name, df in cleaned.items()])
+    return quality.union_all([quality.null_counts(df, name) for name, df in cleaned.items()])
 
 
 def _unbounded_measures(spark: SparkSession, source_dir: str) -> list[tuple[DataFrame, str]]:
@@ -473,7 +479,7 @@ def silver_partition_counts(spark: SparkSession, paths: dict[str, str]) -> DataF
                 F.lit(name).alias("table_name"), F.col(by).cast("string").alias("part_value"), "n_rows"
             )
         )
-    return quality._union_all(frames)
+    return quality.union_all(frames)
 
 
 def accident_silver_write(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -518,7 +524,7 @@ def accident_gold_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Per loaded table: rows, rows without key and the exact sum of keys."""
-    return quality._union_all(
+    return quality.union_all(
         [
             df.agg(
                 F.count(F.lit(1)).alias("n_rows"),
@@ -544,7 +550,7 @@ def bronze_to_gold(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     specs = {s.name: s for s in ACCIDENT_TABLES}
     paths = write_silver(tables, f"{out_dir}/silver")
     silver = {name: read_silver(spark, p, specs[name]) for name, p in paths.items()}
-    nulls = quality._union_all([quality.null_counts(df, n) for n, df in silver.items()])
+    nulls = quality.union_all([quality.null_counts(df, n) for n, df in silver.items()])
     gold_write(nulls, f"{out_dir}/quality/null_counts")
     gold_write(weather_severity(silver["usagers"], silver["caract"]), f"{out_dir}/gold/severity_by_weather")
     gold_write(weekday_hour_counts(silver["caract"]), f"{out_dir}/gold/accidents_by_weekday_hour")
@@ -552,3 +558,16 @@ def bronze_to_gold(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     read = quality.row_counts(tables).withColumnRenamed("n_rows", "rows_read")
     kept = quality.row_counts(silver).withColumnRenamed("n_rows", "rows_kept")
     return read.join(kept, "table_name").select("table_name", "rows_read", "rows_kept")
+
+
+def upsert_accidents(spark: SparkSession, target_path: str, changes_path: str, out_path: str) -> DataFrame:
+    """Replace silver accident rows by key with corrected rows and insert new keys.
+
+    The merged table is written to ``out_path``; the target stays readable
+    until the new table is complete.  Returns the merged table as written.
+    """
+    schema = CARACT.silver_schema
+    target = spark.read.schema(schema).parquet(target_path)
+    changes = spark.read.schema(schema).parquet(changes_path)
+    upsert_by_key(target, changes, [KEY]).write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(schema).parquet(out_path)
