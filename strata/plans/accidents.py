@@ -464,7 +464,8 @@ def write_silver(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 
 def read_silver(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A silver table read back with its declared schema (partition values keep their text)."""
-    return spark.read.schema(spec.silver_schema).parquet(path)
+    df = spark.read.schema(spec.silver_schema).parquet(path)
+    return df.select(*[f"`{c}`" for c in spec.columns])
 
 
 def silver_partition_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -67,6 +67,8 @@ def silver_scan_pruned(spark: SparkSession, path: str, schema: StructType, predi
 
     With the schema declared, partition values keep their text form (``01``
     stays ``01``) and a predicate on the partition column lists only the
-    matching folders.
+    matching folders.  Columns come back in the schema's order, partition
+    column included.
     """
-    return spark.read.schema(schema).parquet(path).where(predicate)
+    df = spark.read.schema(schema).parquet(path).where(predicate)
+    return df.select(*[f"`{c}`" for c in schema.fieldNames()])

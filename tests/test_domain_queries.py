@@ -1,6 +1,6 @@
 import pytest
 
-from strata.plans import films, property as prop, sql, taxi
+from strata.plans import films, property_sales as prop, sql, taxi
 from tests.helpers import compare_with_sql
 
 CASES = [
