@@ -572,3 +572,12 @@ def upsert_accidents(spark: SparkSession, target_path: str, changes_path: str, o
     changes = spark.read.schema(schema).parquet(changes_path)
     upsert_by_key(target, changes, [KEY]).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(schema).parquet(out_path)
+
+
+def severity_by_light_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons involved and percent killed per light condition (``lum``) of the accident."""
+    persons = distinct_persons(load_raw(spark, source_dir, USAGERS), "grav")
+    acc = distinct_accidents(load_raw(spark, source_dir, CARACT))
+    return aggregate.outcome_rate_by_group(
+        persons.select(KEY, "grav"), acc.select(KEY, "lum"), KEY, "lum", F.col("grav") == KILLED
+    )

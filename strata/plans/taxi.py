@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import band, duration_minutes, exact_money, month_text, weekday_label
+from strata.functions import band, duration_minutes, exact_money, month_text, safe_ratio, weekday_label
 from strata.operators import aggregate, clean, ml, sketch, window
 from strata.operators.join import broadcast_lookup
 from strata.sources import gold_write, parquet_scan_multi, parquet_write_partitioned, read_table
@@ -223,6 +223,17 @@ def daily_trips_moving_average(spark: SparkSession, source_dir: str) -> DataFram
     return window.moving_average(days, [F.col("pickup_date")], "n_trips", 7, "avg_7")
 
 
+def fare_per_mile_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean fare per mile of valid distinct rides per pickup zone.
+
+    Valid rides have a positive distance, so the per-ride ratio is always defined.
+    """
+    rides = clean_trips(load_trips(spark, source_dir))
+    per_ride = rides.select("PULocationID", safe_ratio("fare_amount", "trip_distance").alias("fare_per_mile"))
+    return per_ride.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("fare_per_mile").alias("mean_fare_per_mile")
+    )
+
 def fare_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides whose fare lies outside the 1.5-interquartile fences of their pickup zone.
 

@@ -14,6 +14,7 @@ CASES = [
     (taxi, "trips_monthly_trend"),
     (taxi, "daily_trips_moving_average"),
     (taxi, "fare_anomalies"),
+    (taxi, "fare_per_mile_by_pickup_zone"),
     (taxi, "taxi_bronze_to_gold"),
     (prop, "dwellings_valid"),
     (prop, "dwelling_price_per_m2"),
