@@ -74,8 +74,15 @@ def safe_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 
 def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Minutes from ``start`` to ``end`` (fractions of seconds kept); negative when reversed."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    """Minutes from ``start`` to ``end`` (fractions of seconds kept); negative when reversed.
+
+    Subtracting two wall-clock timestamps gives an exact interval without
+    going through the session time zone, so a ride across a daylight-saving
+    change keeps its true length.
+    """
+    seconds = (_col(end) - _col(start)).cast("decimal(30,6)")
+    micros = (seconds * F.lit(1_000_000)).cast("long")
+    return micros / F.lit(60_000_000.0)
 
 
 def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str], below: str) -> Column:

@@ -10,8 +10,6 @@ the result, and filtering first shrinks what is shuffled.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,9 @@ from strata.sources import gold_write, parquet_scan_multi, parquet_write_partiti
 from strata.specs import TRIPS, ZONES
 from strata.workspace import fresh_dir
 
-STUDY_START = dt.datetime(2024, 1, 1)
-STUDY_END = dt.datetime(2024, 4, 1)
+# Study window of pickups, as wall-clock times without time zone: [start, end).
+STUDY_START = "2024-01-01 00:00:00"
+STUDY_END = "2024-04-01 00:00:00"
 
 # Defaults for rides without a meter record.
 METER_DEFAULTS = {
@@ -50,7 +49,9 @@ def load_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def in_study_window(ts: str = "tpep_pickup_datetime") -> Column:
-    return (F.col(ts) >= F.lit(STUDY_START)) & (F.col(ts) < F.lit(STUDY_END))
+    start = F.lit(STUDY_START).cast("timestamp_ntz")
+    end = F.lit(STUDY_END).cast("timestamp_ntz")
+    return (F.col(ts) >= start) & (F.col(ts) < end)
 
 
 def validity_conditions() -> list[Column]:
