@@ -76,8 +76,12 @@ def drop_missing(df: DataFrame, required: Iterable[str]) -> DataFrame:
 
 
 def keep_valid(df: DataFrame, *conditions: Column) -> DataFrame:
-    """Keep rows meeting every condition; a null condition counts as false."""
-    cond = F.lit(True)
+    """Keep rows meeting every condition; a null condition counts as false.
+
+    The conditions are passed to the filter as they are, so comparisons of
+    a column with a constant reach the Parquet scan as pushed filters.
+    """
+    out = df
     for c in conditions:
-        cond = cond & F.coalesce(c, F.lit(False))
-    return df.where(cond)
+        out = out.where(c)
+    return out
