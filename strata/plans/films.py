@@ -232,3 +232,11 @@ def bronze_to_gold(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataF
 def movielens_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the film job into a fresh folder of the session's shared storage."""
     return bronze_to_gold(load_ratings(spark, source_dir), load_movies(spark, source_dir), fresh_dir(spark, "films"))
+
+
+def users_active_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rating users and distinct rating rows per UTC calendar month."""
+    rows = clean.drop_exact_duplicates(load_ratings(spark, source_dir))
+    return rows.groupBy(utc_month("timestamp").alias("month")).agg(
+        F.count_distinct("userId").alias("n_users"), F.count(F.lit(1)).alias("n_ratings")
+    )

@@ -174,3 +174,11 @@ def encoded_load(spark: SparkSession, paths, sep: str = "|", encoding: str = "IS
     """
     rows = csv_scan_typed(spark, paths, MUTATIONS.schema, sep=sep, encoding=encoding)
     return rows.select("id_mutation", "nom_commune", "adresse_nom_voie", "type_local", "valeur_fonciere")
+
+
+def dwelling_price_by_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid dwellings per type and number of main rooms: rows and mean price per square metre."""
+    rows = with_price_per_m2(dwellings(load_mutations(spark, source_dir)))
+    return rows.groupBy("type_local", "nombre_pieces_principales").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("prix_m2").alias("mean_prix_m2")
+    )

@@ -235,6 +235,18 @@ def fare_per_mile_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFr
         F.count(F.lit(1)).alias("n_trips"), F.avg("fare_per_mile").alias("mean_fare_per_mile")
     )
 
+def trips_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid distinct rides per payment type: rides, exact takings and mean tip share of the fare.
+
+    The tip share of a ride is its tip over its fare, null for rides with no fare.
+    """
+    rides = clean_trips(load_trips(spark, source_dir))
+    return rides.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum(exact_money("total_amount")).cast("decimal(18,2)").alias("revenue"),
+        F.avg(safe_ratio("tip_amount", "fare_amount")).alias("mean_tip_share"),
+    )
+
 def fare_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides whose fare lies outside the 1.5-interquartile fences of their pickup zone.
 

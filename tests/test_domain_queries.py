@@ -15,6 +15,7 @@ CASES = [
     (taxi, "daily_trips_moving_average"),
     (taxi, "fare_anomalies"),
     (taxi, "fare_per_mile_by_pickup_zone"),
+    (taxi, "trips_by_payment_type"),
     (taxi, "taxi_bronze_to_gold"),
     (prop, "dwellings_valid"),
     (prop, "dwelling_price_per_m2"),
@@ -23,6 +24,7 @@ CASES = [
     (prop, "property_type_shares"),
     (prop, "mutations_monthly_price_trend"),
     (prop, "mutations_bronze_to_gold"),
+    (prop, "dwelling_price_by_rooms"),
     (films, "ratings_latest_upsert"),
     (films, "top_rated_movies_min_votes"),
     (films, "genre_popularity"),
@@ -30,6 +32,7 @@ CASES = [
     (films, "ratings_per_user"),
     (films, "ratings_monthly_trend"),
     (films, "movielens_bronze_to_gold"),
+    (films, "users_active_per_month"),
 ]
 
 

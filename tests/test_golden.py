@@ -116,3 +116,25 @@ def test_cleaning_twice_equals_cleaning_once(tables):
     once = clean.deduplicate_keyed(tables["caract"], "Num_Acc")
     twice = clean.deduplicate_keyed(once, "Num_Acc")
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def _snapshot(spark, root):
+    silver = {}
+    for spec in ACCIDENT_TABLES:
+        df = accidents.read_silver(spark, f"{root}/silver/{spec.name}", spec)
+        silver[spec.name] = sorted(map(tuple, df.collect()), key=str)
+    gold = {}
+    for name in ("severity_by_weather", "accidents_by_weekday_hour", "department_ranking"):
+        gold[name] = sorted(map(tuple, spark.read.parquet(f"{root}/gold/{name}").collect()), key=str)
+    return silver, gold
+
+
+def test_whole_job_twice_gives_the_same_silver_and_gold(spark, tables, tmp_path):
+    root = str(tmp_path / "lake")
+    first = {r.table_name: (r.rows_read, r.rows_kept) for r in accidents.bronze_to_gold(tables, root).collect()}
+    snap1 = _snapshot(spark, root)
+    accidents.bronze_to_gold(tables, root).collect()
+    assert _snapshot(spark, root) == snap1
+    assert first == {"caract": (8, 6), "lieux": (6, 6), "vehicules": (6, 6), "usagers": (7, 7)}
+    silver_caract = dict((r[0], r) for r in snap1[0]["caract"])
+    assert silver_caract[6][-2] is None and silver_caract[6][-1] is None
