@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import safe_ratio
-from strata.operators import aggregate, clean, window
+from strata.operators import aggregate, clean, sketch, window
 from strata.sources import csv_scan_typed, gold_write, parquet_write_partitioned, read_table
 from strata.specs import MUTATIONS
 from strata.workspace import fresh_dir
@@ -72,16 +72,19 @@ def dwelling_price_per_m2(spark: SparkSession, source_dir: str) -> DataFrame:
 def commune_prices(dwelling_rows: DataFrame) -> DataFrame:
     """Per commune: its smallest name, rows, mean and exact median price per square metre.
 
-    The median keeps one count per distinct price in each partial aggregate,
-    all in the same single aggregation as the mean.
+    The median is found without gathering a commune's prices in one place
+    (see :func:`strata.operators.sketch.exact_percentiles_per_group`).
     """
     rows = with_price_per_m2(dwelling_rows)
-    return rows.groupBy("code_commune").agg(
+    stats = rows.groupBy("code_commune").agg(
         F.min("nom_commune").alias("nom_commune"),
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("prix_m2").alias("mean_prix_m2"),
-        F.percentile("prix_m2", 0.5).alias("median_prix_m2"),
     )
+    medians = sketch.exact_percentiles_per_group(
+        rows.select("code_commune", "prix_m2"), "code_commune", "prix_m2", [0.5], ["median_prix_m2"]
+    )
+    return stats.join(medians, "code_commune", "left")
 
 
 def price_per_m2_by_commune(spark: SparkSession, source_dir: str) -> DataFrame:
