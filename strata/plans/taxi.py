@@ -160,14 +160,14 @@ def revenue_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_tip_ranking(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Card-paid rides per pickup zone, their mean tip and a dense rank by it.
 
-    The mean is the exact cent total divided by the ride count, so two zones
-    with equal means tie whatever order their rows were summed in.  The rank
-    window runs over one row per zone.
+    The mean is an exact decimal total (ten decimal places) divided by the
+    ride count, so two zones with equal means tie whatever order their rows
+    were summed in.  The rank window runs over one row per zone.
     """
     per_zone = (
         rides.where(F.col("payment_type") == CARD)
         .groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("n_trips"), F.sum(exact_money("tip_amount")).alias("_tips"))
+        .agg(F.count(F.lit(1)).alias("n_trips"), F.sum(F.col("tip_amount").cast("decimal(38,10)")).alias("_tips"))
         .select("PULocationID", "n_trips", (F.col("_tips").cast("double") / F.col("n_trips")).alias("mean_tip"))
     )
     ranked = window.dense_rank_by(per_zone, [F.col("mean_tip").desc()], name="rang")
