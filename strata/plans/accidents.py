@@ -53,7 +53,7 @@ from strata.workspace import fresh_dir
 
 KEY = "Num_Acc"
 KILLED = 2
-REFERENCE_YEAR = 2024
+STUDY_YEAR = 2024
 
 
 # --------------------------------------------------------------------------
@@ -343,7 +343,7 @@ def persons_by_age_band_category(spark: SparkSession, source_dir: str) -> DataFr
     """Persons by ten-year age band (from the bounded birth year) and person category."""
     persons = distinct_persons(load_raw(spark, source_dir, USAGERS), "an_nais", "catu")
     r = BIRTH_YEAR_RULE
-    age = F.lit(REFERENCE_YEAR) - within_bounds("an_nais", r.lower, r.upper)
+    age = F.lit(STUDY_YEAR) - within_bounds("an_nais", r.lower, r.upper)
     banded = persons.select(
         (F.floor(age / 10) * 10).cast("int").alias("age_band"), "catu"
     )
@@ -354,7 +354,7 @@ def daily_accidents_running_total(spark: SparkSession, source_dir: str) -> DataF
     """Accidents per day of the year with the cumulative count since January 1."""
     acc = with_time_parts(distinct_accidents(load_raw(spark, source_dir, CARACT)))
     days = (
-        acc.where(F.year("accident_date") == REFERENCE_YEAR)
+        acc.where(F.year("accident_date") == STUDY_YEAR)
         .groupBy("accident_date")
         .agg(F.count_distinct(KEY).alias("n_accidents"))
     )
