@@ -229,8 +229,17 @@ def persons_with_accident(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def road_category_per_accident(lieux: DataFrame) -> DataFrame:
-    """Smallest road category among each accident's road descriptions."""
-    return lieux.groupBy(KEY).agg(F.min("catr").alias("catr"))
+    """Smallest road category among each keyed accident's road descriptions.
+
+    A minimum does not depend on how often a row is repeated, so copies need
+    not be removed first and only two columns are read.
+    """
+    return lieux.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("catr").alias("catr"))
+
+
+def accident_keys(caract: DataFrame) -> DataFrame:
+    """The distinct non-null accident keys (the same set with or without copies)."""
+    return caract.where(F.col(KEY).isNotNull()).select(KEY).distinct()
 
 
 def crosstab_persons(usagers: DataFrame, caract: DataFrame, lieux: DataFrame, vehicules: DataFrame) -> DataFrame:
@@ -241,9 +250,9 @@ def crosstab_persons(usagers: DataFrame, caract: DataFrame, lieux: DataFrame, ve
     descriptions are first reduced to one row per accident.
     """
     persons = distinct_persons(usagers, "id_vehicule", "grav")
-    acc_keys = distinct_accidents(caract).select(KEY).distinct()
+    acc_keys = accident_keys(caract)
     veh = distinct_vehicles(vehicules, "catv").select(KEY, "id_vehicule", "catv")
-    roads = road_category_per_accident(clean.deduplicate_keyed(lieux, KEY))
+    roads = road_category_per_accident(lieux)
     # Reduce persons to one row per (accident, vehicle, severity) before the joins.
     per_vehicle = persons.groupBy(KEY, "id_vehicule", "grav").agg(F.count(F.lit(1)).alias("_n"))
     joined = (
@@ -379,8 +388,7 @@ def department_monthly_top3(spark: SparkSession, source_dir: str) -> DataFrame:
 def severity_by_road_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons and percent killed per road category (smallest catr of the accident)."""
     persons = distinct_persons(load_raw(spark, source_dir, USAGERS), "grav")
-    lieux = clean.deduplicate_keyed(load_raw(spark, source_dir, LIEUX), KEY)
-    roads = road_category_per_accident(lieux)
+    roads = road_category_per_accident(load_raw(spark, source_dir, LIEUX))
     return aggregate.outcome_rate_by_group(persons, roads, KEY, "catr", F.col("grav") == KILLED)
 
 
@@ -419,8 +427,7 @@ def accident_worst_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(g == 4).alias("n_light"),
         F.count_if(g == 1).alias("_n_unhurt"),
     )
-    acc = load_raw(spark, source_dir, CARACT).where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    joined = acc.join(per_acc, KEY, "left")
+    joined = accident_keys(load_raw(spark, source_dir, CARACT)).join(per_acc, KEY, "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_persons", "n_killed", "n_hospitalised", "n_light")}
     return joined.select(
         KEY,
