@@ -36,14 +36,17 @@ def load_movies(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user, film): greatest timestamp, then higher rating.
 
-    A max over ``(timestamp, rating)`` structs is an ordinary hash aggregate
-    with a map-side step, so the result does not depend on how the ratings
-    are split into batches or ordered, and no per-key sort is needed.
+    Two hash aggregates, each with a map-side step: the highest rating per
+    (user, film, timestamp) first, which also collapses copies, then the
+    rating of the greatest timestamp per (user, film), now unique.  The
+    result does not depend on how the ratings are split into batches or
+    ordered, and no per-key sort is needed.
     """
-    latest = ratings.groupBy("userId", "movieId").agg(
-        F.max(F.struct("timestamp", "rating")).alias("_l")
+    per_time = ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+    latest = per_time.groupBy("userId", "movieId").agg(
+        F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp")
     )
-    return latest.select("userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.timestamp").alias("timestamp"))
+    return latest.select("userId", "movieId", "rating", "timestamp")
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
