@@ -90,16 +90,10 @@ def als_recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int
     )
 
 
-def als_holdout_error(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
-    """Fit on ``train`` and score ``test``: rows used, rows scored, RMSE and MAE.
+def als_predict_holdout(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
+    """Fit on ``train`` and predict ``test``: the test rows with a ``prediction`` column.
 
-    Test pairs whose user or item is unknown to the model are not scored.
+    Test pairs whose user or item is unknown to the model are dropped.
     """
     model = als_model(user, item, rating).fit(train.select(user, item, rating))
-    scored = model.transform(test.select(user, item, rating))
-    err = F.col("prediction") - F.col(rating)
-    return scored.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-    )
+    return model.transform(test.select(user, item, rating))

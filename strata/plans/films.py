@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import clean, ml, window
+from strata.operators import clean, ml, quality, window
 from strata.sources import gold_write, read_table
 from strata.specs import MOVIES, RATINGS
 from strata.workspace import fresh_dir
@@ -177,8 +177,8 @@ def movie_recommendations_als(spark: SparkSession, source_dir: str) -> DataFrame
     return recs.join(titles, "movieId", "left").select("userId", "rank", "movieId", "title", "predicted_rating")
 
 
-def recent_split(latest: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Split each user's ratings into older (train) and most recent (test) ones.
+def tag_recent(latest: DataFrame, share: float = 0.2) -> DataFrame:
+    """Flag each user's most recent ratings (``_test``); the others are for training.
 
     A user's cut-off is the approximate ``1 - share`` quantile of their rating
     times, from a mergeable per-user sketch joined back at user grain; users
@@ -188,20 +188,29 @@ def recent_split(latest: DataFrame, share: float = 0.2) -> tuple[DataFrame, Data
         F.percentile_approx("timestamp", 1.0 - share, 10_000).alias("_cut"),
         F.count(F.lit(1)).alias("_n"),
     )
-    tagged = latest.join(cut, "userId").withColumn(
+    return latest.join(cut, "userId").withColumn(
         "_test", (F.col("_n") > 1) & (F.col("timestamp") > F.col("_cut"))
     )
-    return tagged.where(~F.col("_test")), tagged.where(F.col("_test"))
 
 
 def als_holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prediction error of the ALS model on each user's most recent ratings."""
-    latest = latest_ratings(load_ratings(spark, source_dir))
-    train, test = recent_split(latest)
-    scores = ml.als_holdout_error(train, test, "userId", "movieId", "rating")
-    counts = test.agg(F.count(F.lit(1)).alias("n_test"))
-    train_n = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return train_n.join(counts, how="inner").join(scores, how="inner")
+    """Prediction error of the ALS model on each user's most recent ratings.
+
+    One row: training and test ratings, test ratings the model could score
+    (user and film seen in training), RMSE and mean absolute error.
+    """
+    tagged = tag_recent(latest_ratings(load_ratings(spark, source_dir)))
+    train, test = tagged.where(~F.col("_test")), tagged.where(F.col("_test"))
+    scored = ml.als_predict_holdout(train, test, "userId", "movieId", "rating")
+    joined = tagged.join(scored.select("userId", "movieId", "prediction"), ["userId", "movieId"], "left")
+    err = F.col("prediction") - F.col("rating")
+    return joined.agg(
+        F.count_if(~F.col("_test")).alias("n_train"),
+        F.count_if(F.col("_test")).alias("n_test"),
+        F.count("prediction").alias("n_scored"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )
 
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
@@ -224,12 +233,9 @@ def bronze_to_gold(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataF
     gold_write(genre_stats(latest, films), f"{out_dir}/gold/genre_popularity")
     gold_write(ranked_within_genre(latest, films), f"{out_dir}/gold/movies_ranked_within_genre")
 
-    def counts(name: str, raw: DataFrame, kept: DataFrame) -> DataFrame:
-        r = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
-        return r.join(k, how="inner").select(F.lit(name).alias("table_name"), "rows_read", "rows_kept")
-
-    return counts("ratings", ratings, latest).unionByName(counts("movies", movies, films))
+    read = quality.row_counts({"ratings": ratings, "movies": movies}).withColumnRenamed("n_rows", "rows_read")
+    kept = quality.row_counts({"ratings": latest, "movies": films}).withColumnRenamed("n_rows", "rows_kept")
+    return read.join(kept, "table_name").select("table_name", "rows_read", "rows_kept")
 
 
 def movielens_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
