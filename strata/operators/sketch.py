@@ -147,7 +147,8 @@ def exact_percentiles_per_group(
     interpolated = F.when(F.col("_upper") == F.col("_lower"), F.col("_lo_v")).otherwise(
         (F.col("_upper") - F.col("_pos")) * F.col("_lo_v") + (F.col("_pos") - F.col("_lower")) * F.col("_hi_v")
     )
-    out = per_p.groupBy(group).agg(
+    if len(probs) == 1:
+        return per_p.select(group, interpolated.alias(names[0]))
+    return per_p.groupBy(group).agg(
         *[F.max(F.when(F.col("_i") == i, interpolated)).alias(n) for i, n in enumerate(names)]
     )
-    return out

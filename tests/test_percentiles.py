@@ -36,3 +36,10 @@ def test_matches_brute_force_with_ties_nulls_and_big_groups(spark, accuracy):
     for g, values in groups.items():
         for p, name in zip(probs, ["q25", "q50", "q75", "q90"]):
             assert getattr(got[g], name) == pytest.approx(brute(values, p), rel=1e-12, abs=1e-12), (g, p)
+
+
+def test_single_percentile_matches_brute_force(spark):
+    rows = [("a", float(x % 17)) for x in range(500)] + [("b", 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.med for r in exact_percentiles_per_group(df, "g", "x", [0.5], ["med"], accuracy=20).collect()}
+    assert got == {"a": brute([x for g, x in rows if g == "a"], 0.5), "b": 3.0}
