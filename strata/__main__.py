@@ -33,10 +33,11 @@ def _query_functions() -> dict:
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             if (
-                callable(fn)
+                not name.startswith("_")
                 and getattr(fn, "__module__", "") == module.__name__
                 and code is not None
                 and code.co_varnames[:2] == ("spark", "source_dir")
+                and code.co_argcount - len(fn.__defaults__ or ()) == 2
             ):
                 found[name] = fn
     return found
