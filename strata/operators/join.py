@@ -43,3 +43,17 @@ def broadcast_lookup(
 def first_per_key(df: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
     """Smallest ``value`` per key: reduces a one-to-many child to one row per key."""
     return df.groupBy(*key).agg(F.min(value).alias(name))
+
+
+def attach_to_small(small: DataFrame, lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Add lookup columns to a frame of bounded size, such as a top-k result.
+
+    Only the small frame's keys are broadcast, into a semi-join that narrows
+    the lookup to the matching rows; the lookup itself is never shuffled or
+    broadcast, whatever its size.  Rows of ``small`` without a match keep
+    nulls.  ``small`` is read twice, so pass a materialized result
+    (:func:`strata.workspace.materialize`).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    narrowed = lookup.join(F.broadcast(small.select(*keys).distinct()), keys, "left_semi")
+    return small.join(narrowed, keys, "left")

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import clean, ml, quality, window
+from strata.operators.join import attach_to_small
 from strata.sources import gold_write, read_table
 from strata.specs import MOVIES, RATINGS
-from strata.workspace import fresh_dir
+from strata.workspace import fresh_dir, materialize
 
 NO_GENRE = "(no genres listed)"
 MIN_VOTES_TOP = 50
@@ -94,11 +95,9 @@ def top_rated(latest: DataFrame, movies: DataFrame, min_votes: int = MIN_VOTES_T
     """Best mean ratings among films with at least ``min_votes`` ratings, ranked 1 to ``k``."""
     stats = film_stats(latest).where(F.col("n_ratings") >= min_votes)
     order = [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("movieId").asc()]
-    top = window.top_n(stats.select("movieId", "n_ratings", "mean_rating"), order, k, "rank")
-    titles = movies.select("movieId", "title")
-    return top.join(F.broadcast(titles.join(top.select("movieId"), "movieId", "left_semi")), "movieId", "left").select(
-        F.col("rank").cast("int"), "movieId", "title", "n_ratings", "mean_rating"
-    ).orderBy("rank")
+    top = materialize(window.top_n(stats.select("movieId", "n_ratings", "mean_rating"), order, k, "rank"))
+    named = attach_to_small(top, movies.select("movieId", "title"), "movieId")
+    return named.select(F.col("rank").cast("int"), "movieId", "title", "n_ratings", "mean_rating").orderBy("rank")
 
 
 def top_rated_movies_min_votes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import band, duration_minutes, exact_money, month_text, safe_ratio, weekday_label
 from strata.operators import aggregate, clean, ml, sketch, window
-from strata.operators.join import broadcast_lookup
+from strata.operators.join import attach_to_small, broadcast_lookup
 from strata.sources import gold_write, parquet_scan_multi, parquet_write_partitioned, read_table
 from strata.specs import TRIPS, ZONES
-from strata.workspace import fresh_dir
+from strata.workspace import fresh_dir, materialize
 
 # Study window of pickups, as wall-clock times without time zone: [start, end).
 STUDY_START = "2024-01-01 00:00:00"
@@ -117,17 +117,16 @@ def trips_with_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 def busiest_routes(rides: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest pickup-to-drop-off pairs, ranked, with both zone names.
 
-    Counting is a partial aggregate; only the ``k`` winners are joined to the
-    lookup, so the name join never touches the rides.
+    Counting is a partial aggregate; the ``k`` winners are computed once and
+    kept, then joined to the lookup, so the name join never touches the rides.
     """
     counts = aggregate.count_by_key(rides, ["PULocationID", "DOLocationID"], "n_trips")
     order = [F.col("n_trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()]
-    top = window.top_n(counts, order, k, "rank")
+    top = materialize(window.top_n(counts, order, k, "rank"))
     names = zones.select("LocationID", "Zone")
     pu = names.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pu_zone"))
     do = names.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("do_zone"))
-    # The ranked side holds exactly k rows, so it is the one shipped to every task.
-    out = pu.join(F.broadcast(top), "PULocationID", "right").join(do, "DOLocationID", "left")
+    out = attach_to_small(attach_to_small(top, pu, "PULocationID"), do, "DOLocationID")
     return out.select(
         F.col("rank").cast("int"), "PULocationID", "DOLocationID", "pu_zone", "do_zone", "n_trips"
     ).orderBy("rank")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared root, for one run of one job."""
     return f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small result once and keep it in the shared checkpoint folder.
+
+    Meant for results of bounded size (a top-k, a per-group summary) that a
+    plan reads several times: they are computed once, stored reliably (a lost
+    executor does not lose them) and their lineage is cut.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
