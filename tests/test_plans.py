@@ -87,6 +87,7 @@ def test_outcome_rate_joins_at_accident_grain(spark, sf001):
     assert "Aggregate [Num_Acc" in plan[join_at:]
 
 
-def test_top_routes_keeps_only_k_rows_before_names(spark, sf001):
+def test_top_routes_attach_names_without_touching_rides(spark, sf001):
     plan = formatted(taxi.top_zone_routes(spark, sf001))
-    assert "TakeOrderedAndProject" in plan
+    assert "trips.parquet" not in plan
+    assert "LeftSemi" in plan
