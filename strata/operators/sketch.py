@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,7 @@ def exact_percentiles_per_group(
     probs: Sequence[float],
     names: Sequence[str],
     accuracy: int = 10_000,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact percentiles per group, interpolated linearly at position ``p * (n - 1)``.
 
@@ -82,15 +83,19 @@ def exact_percentiles_per_group(
     bracket and each distinct value inside it.  The bracket holds about
     ``6 n / accuracy`` rows, so the final window that walks the cumulative
     counts to the two order statistics only sees a thin slice of each group.
-    Nulls are ignored.
+    Null values are ignored; a group whose values are all null gets null.
+
+    ``extra`` aggregates (over all of a group's rows) are computed in the
+    first pass and returned beside the percentiles, saving a separate pass.
     """
     v = F.col(value)
     rows = df.where(v.isNotNull()).select(group, value)
     eps = 3.0 / accuracy
     asks = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
-    stats = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, asks, accuracy).alias("_sketch")
+    stats = df.groupBy(group).agg(
+        F.count(v).alias("_n"), F.percentile_approx(value, asks, accuracy).alias("_sketch"), *extra
     )
+    extra_names = [c for c in stats.columns if c not in (group, "_n", "_sketch")]
     whole = F.col("_n") <= 4 * accuracy
     bounds = F.array(
         *[
@@ -107,7 +112,7 @@ def exact_percentiles_per_group(
             for i, p in enumerate(probs)
         ]
     )
-    brackets = stats.select(F.col(group).alias("_g"), "_n", bounds.alias("_b"))
+    brackets = stats.where(F.col("_n") > 0).select(F.col(group).alias("_g"), "_n", bounds.alias("_b"))
     tagged = (
         rows.join(brackets, rows[group].eqNullSafe(brackets["_g"]))
         .select(group, "_n", value, F.explode("_b").alias("b"))
@@ -148,7 +153,11 @@ def exact_percentiles_per_group(
         (F.col("_upper") - F.col("_pos")) * F.col("_lo_v") + (F.col("_pos") - F.col("_lower")) * F.col("_hi_v")
     )
     if len(probs) == 1:
-        return per_p.select(group, interpolated.alias(names[0]))
-    return per_p.groupBy(group).agg(
-        *[F.max(F.when(F.col("_i") == i, interpolated)).alias(n) for i, n in enumerate(names)]
-    )
+        found = per_p.select(F.col(group).alias("_g"), interpolated.alias(names[0]))
+    else:
+        found = per_p.groupBy(F.col(group).alias("_g")).agg(
+            *[F.max(F.when(F.col("_i") == i, interpolated)).alias(n) for i, n in enumerate(names)]
+        )
+    groups = stats.select(group, *extra_names)
+    out = groups.join(found, groups[group].eqNullSafe(found["_g"]), "left")
+    return out.select(group, *extra_names, *names)

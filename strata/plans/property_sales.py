@@ -75,16 +75,19 @@ def commune_prices(dwelling_rows: DataFrame) -> DataFrame:
     The median is found without gathering a commune's prices in one place
     (see :func:`strata.operators.sketch.exact_percentiles_per_group`).
     """
-    rows = with_price_per_m2(dwelling_rows)
-    stats = rows.groupBy("code_commune").agg(
-        F.min("nom_commune").alias("nom_commune"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("prix_m2").alias("mean_prix_m2"),
+    rows = with_price_per_m2(dwelling_rows).select("code_commune", "nom_commune", "prix_m2")
+    return sketch.exact_percentiles_per_group(
+        rows,
+        "code_commune",
+        "prix_m2",
+        [0.5],
+        ["median_prix_m2"],
+        extra=[
+            F.min("nom_commune").alias("nom_commune"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg("prix_m2").alias("mean_prix_m2"),
+        ],
     )
-    medians = sketch.exact_percentiles_per_group(
-        rows.select("code_commune", "prix_m2"), "code_commune", "prix_m2", [0.5], ["median_prix_m2"]
-    )
-    return stats.join(medians, "code_commune", "left")
 
 
 def price_per_m2_by_commune(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_single_percentile_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r.g: r.med for r in exact_percentiles_per_group(df, "g", "x", [0.5], ["med"], accuracy=20).collect()}
     assert got == {"a": brute([x for g, x in rows if g == "a"], 0.5), "b": 3.0}
+
+
+def test_extra_aggregates_and_all_null_groups(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("a", 1.0), ("a", 3.0), ("a", None), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    out = exact_percentiles_per_group(df, "g", "x", [0.5], ["med"], extra=[F.count(F.lit(1)).alias("n")])
+    assert out.columns == ["g", "n", "med"]
+    assert sorted(map(tuple, out.collect())) == [("a", 3, 2.0), ("b", 1, None)]
