@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions import date_from_parts, exact_money
@@ -29,11 +30,14 @@ def keep_current(
     checkpoint_dir: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Process every file not yet seen under ``source_dir`` and rewrite the result table.
 
-    Runs until the files present at start are processed (``availableNow``),
-    so it can be scheduled repeatedly or kept running as a service.
+    Without ``every``, runs until the files present at start are processed
+    (``availableNow``) and returns, so it can be scheduled repeatedly.  With
+    ``every`` (such as ``"1 minute"``), it keeps running as a service that
+    checks for new files at that interval, and the running query is returned.
     """
     stream = spark.readStream.schema(schema).format(fmt).options(**(options or {})).load(source_dir)
     result = aggregate(stream)
@@ -41,14 +45,15 @@ def keep_current(
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    query = (
+    writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(rewrite)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def zone_totals(rides: DataFrame) -> DataFrame:

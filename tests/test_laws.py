@@ -80,3 +80,18 @@ def test_stream_restarts_count_each_file_once(spark, tmp_path):
     got = {r.movieId: (r.n_ratings, r.rating_sum) for r in spark.read.parquet(out).collect()}
     assert got == {10: (5, 19.5), 11: (1, 1.0), 12: (1, 0.5)}
     assert os.path.isdir(ckpt)
+
+
+def test_stream_can_run_as_a_service(spark, tmp_path):
+    rows = _ratings(spark, RATING_ROWS)
+    source, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    rows.write.parquet(source)
+    query = file_aggregate.keep_current(
+        spark, source, RATINGS.schema, file_aggregate.movie_rating_stats, out, ckpt, every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.movieId: r.n_ratings for r in spark.read.parquet(out).collect()}
+    assert got == {10: 5, 11: 1, 12: 1}
