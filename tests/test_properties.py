@@ -1,11 +1,12 @@
 """Laws of cleaning and rounding on generated rows (small, with nulls and copies)."""
 
+import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from strata.functions import percent_half_up
+from strata.functions import date_from_parts, percent_half_up
 from strata.operators import clean, quality
 from strata.specs import RangeRule
 
@@ -49,3 +50,28 @@ def test_percent_half_up_matches_decimal_rounding(spark, pairs):
     got = [r[0] for r in spark.createDataFrame(pairs, "k long, n long").select(percent_half_up("k", "n")).collect()]
     want = [float((Decimal(100 * k) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for k, n in pairs]
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(1990, 2030)),
+            st.one_of(st.none(), st.integers(0, 13)),
+            st.one_of(st.none(), st.integers(0, 32)),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_date_from_parts_matches_the_calendar(spark, parts):
+    def expected(y, m, d):
+        if y is None or m is None or d is None:
+            return None
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    got = [r[0] for r in spark.createDataFrame(parts, "y int, m int, d int").select(date_from_parts("y", "m", "d")).collect()]
+    assert got == [expected(*p) for p in parts]
