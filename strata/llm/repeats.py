@@ -10,11 +10,11 @@ is found in three steps:
    size.  For each shard an Aho-Corasick automaton is compiled from its
    phrases, and streaming the documents through it locates every occurrence.
 3. Around the occurrences all windows are hashed.  Neighbouring windows with
-   the same seed form a block; copies of a whole block are counted as one row.
-   Single windows are compared only for seeds with a block that has no copy.
+   the same seed form a block, and copies of a block are counted first.  Only
+   then are single windows compared, each block being taken once.
 
-Each step groups by seeds, blocks or windows that were counted before the
-shuffle, so a passage that half of all documents share stays cheap.
+Seeds, blocks and windows are counted within each task before the shuffle, so a
+passage that half of all documents share stays cheap.
 """
 
 from __future__ import annotations
@@ -109,9 +109,9 @@ def _seeds(texts: DataFrame, passage: int, phrase: int) -> DataFrame:
 
 
 def _blocks(texts: DataFrame, passage: int, phrase: int) -> DataFrame:
-    """Hashes of all windows around recurring phrases: ``doc, body, blocks``.
+    """Hashes of all windows around recurring phrases: ``doc, id, body, blocks``.
 
-    ``texts`` has ``doc, body`` and ``seeds``, the hashes of the recurring
+    ``texts`` has ``doc, id, body`` and ``seeds``, the hashes of the recurring
     phrases in it.
     """
 
@@ -135,51 +135,53 @@ def _blocks(texts: DataFrame, passage: int, phrase: int) -> DataFrame:
                     cuts = np.flatnonzero(np.diff(places)) + 1
                     edges = zip(np.concatenate(([0], cuts)).tolist(), np.concatenate((cuts, [len(places)])).tolist())
                     found.append(
-                        [{"seed": int(p[places[a]].view(np.int64)), "start": a, "windows": windows[a:b]} for a, b in edges if met[places[a]]]
+                        [{"start": a, "windows": windows[a:b]} for a, b in edges if met[places[a]]]
                     )
-                yield pd.DataFrame({"doc": rows["doc"], "body": rows["body"], "blocks": found})
+                yield rows[["doc", "id", "body"]].assign(blocks=found)
 
-    return texts.mapInPandas(run, "doc long, body string, blocks array<struct<seed: long, start: int, windows: array<long>>>")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(run, f"doc long, id {kind}, body string, blocks array<struct<start: int, windows: array<long>>>")
 
 
 def _repeated(blocks: DataFrame) -> DataFrame:
     """Windows that also start elsewhere: ``doc, start, count``, for runs of ``count`` neighbouring windows."""
-    blocks = blocks.withColumn("block", F.xxhash64("windows"))
-    copies = stored(blocks.groupBy("seed", "block").agg(F.count("*").alias("copies")), "passage-copies")
-    single = copies.filter("copies = 1")
-    whole = blocks.join(copies.filter("copies > 1").select("block").distinct(), "block", "left_semi")
-    # Windows are compared among the different blocks of a seed, each taken once however often it occurs.
-    open_seeds = single.select("seed").distinct()
-    variants = blocks.join(open_seeds, "seed", "left_semi").groupBy("seed", "block").agg(
-        F.first("windows").alias("windows"), F.count("*").alias("copies")
+    blocks = blocks.select("doc", "start", F.xxhash64("windows").alias("block"), F.size("windows").alias("count"), "windows")
+    variants = blocks.groupBy("block").agg(
+        F.count("*").alias("copies"), F.first("doc").alias("doc"), F.first("start").alias("start"), F.first("windows").alias("windows")
     )
+    variants = stored(variants, "passage-variants")
+    copied = variants.filter("copies > 1").select("block")
+    whole = blocks.select("doc", "start", "count", "block").join(copied, "block", "left_semi")
+    # The windows of a block without a copy may still occur in others; each of those is taken once.
     counted = variants.select(F.explode("windows").alias("window"), "copies").groupBy("window").agg(F.sum("copies").alias("n"))
-    again = counted.filter("n > 1").select("window")
-    alone = blocks.join(single.select("block"), "block", "left_semi").select("doc", "start", F.posexplode("windows").alias("i", "window"))
-    parts = alone.join(again, "window", "left_semi").select("doc", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("count"))
-    return whole.select("doc", "start", F.size("windows").alias("count")).unionByName(parts)
+    single = variants.filter("copies = 1").select("doc", "start", F.posexplode("windows").alias("i", "window"))
+    parts = single.join(counted.filter("n > 1").select("window"), "window", "left_semi")
+    parts = parts.select("doc", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("count"))
+    return whole.select("doc", "start", "count").unionByName(parts)
 
 
 def _kept(texts: DataFrame, passage: int) -> DataFrame:
-    """The words left of each text: ``doc, kept, n_removed, kept_digest``; ``texts`` has ``doc, body, runs``."""
+    """The words left of each text; ``texts`` has ``id, body, runs``, with null runs where nothing is removed."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            texts, removed = [], []
+            texts, counts, removed = [], [], []
             for text, runs in zip(rows["body"], rows["runs"]):
                 words = split(text)
+                counts.append(len(words))
                 change = np.zeros(len(words) + 1, np.int64)
-                for r in runs:
+                for r in runs if runs is not None else ():
                     change[r["start"]] += 1
                     change[r["start"] + r["count"] + passage - 1] -= 1
                 gone = np.cumsum(change)[:-1] > 0
                 removed.append(int(gone.sum()))
                 texts.append(b" ".join([words[i] for i in np.flatnonzero(~gone).tolist()]))
             digests = [hashlib.sha256(t).hexdigest() for t in texts]
-            kept = [t.decode("utf-8", "surrogatepass") for t in texts]
-            yield pd.DataFrame({"doc": rows["doc"], "kept": kept, "n_removed": removed, "kept_digest": digests})
+            kept = [t.decode("utf-8", "surrogatepass") if n else None for t, n in zip(texts, removed)]
+            yield pd.DataFrame({"id": rows["id"], "n_words": counts, "n_removed": removed, "kept": kept, "kept_sha256": digests})
 
-    return texts.mapInPandas(run, "doc long, kept string, n_removed long, kept_digest string")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(run, f"id {kind}, n_words long, n_removed long, kept string, kept_sha256 string")
 
 
 def remove_repeats(
@@ -199,14 +201,11 @@ def remove_repeats(
     places = seeds.select("doc", F.explode("seeds").alias("seed"))
     recurring = stored(places.groupBy("seed").count().filter("count > 1").select("seed"), "passage-recurring")
     phrases = places.join(recurring, "seed", "left_semi").groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
-    located = stored(_blocks(texts.select("doc", "body").join(phrases, "doc"), passage, phrase), "passage-blocks")
+    located = stored(_blocks(texts.join(phrases, "doc"), passage, phrase), "passage-blocks")
     runs = _repeated(located.select("doc", F.explode("blocks").alias("block")).select("doc", "block.*"))
     runs = runs.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    left = _kept(located.select("doc", "body").dropDuplicates(["doc"]).join(runs, "doc"), passage)
-    return seeds.drop("seeds").join(left, "doc", "left").select(
-        F.col("id").alias(key),
-        "n_words",
-        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        "kept",
-        F.coalesce("kept_digest", "digest").alias("kept_sha256"),
+    changed = _kept(located.select("doc", "id", "body").join(runs, "doc", "left").select("id", "body", "runs"), passage)
+    untouched = seeds.join(located.select("doc").distinct(), "doc", "left_anti").select(
+        "id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.lit(None).cast("string").alias("kept"), F.col("digest").alias("kept_sha256")
     )
+    return changed.unionByName(untouched).withColumnRenamed("id", key)
