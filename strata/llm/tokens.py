@@ -3,13 +3,14 @@
 A byte-level BPE never merges across the start of a run of blanks, so a text
 can be cut there and each unit, blanks and the word after them, be encoded on
 its own.  Units recur, so each worker encodes a unit once and looks it up from
-then on.
+then on, up to a fixed number of units; those met first are the frequent ones.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,13 @@ ID = np.dtype("<u4")
 _UNITS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # Any other white space may join a run of blanks, which must then not be cut.
 _RARE_BLANKS = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
-_KEPT_UNITS, _KEPT_LENGTH = 500_000, 64
+_KEPT_UNITS, _KEPT_LENGTH = 1_200_000, 64
+# A blank at most, then Latin letters and visible ASCII: such units are split here as the vocabulary's own splitter does.
+_PLAIN = re.compile(r"[ \n]?[!-~À-ÖØ-öø-ɏ]+")
+_PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^ \nA-Za-zÀ-ÖØ-öø-ɏ0-9]+|[ \n]")
+# Vocabulary files write a byte as its Latin-1 character if that is visible, and the others as characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTES = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -43,13 +50,22 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merge = self.tokenizer.model.tokenize
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self._encode(unit)
-        if len(unit) <= _KEPT_LENGTH:
+        parts = _PLAIN_PARTS.findall(unit) if _PLAIN.fullmatch(unit) else ()
+        if len(parts) > 1:
+            ids = b"".join([self[part] for part in parts])
+        elif parts:
+            written = unit.encode().decode("latin-1").translate(_BYTES)
+            found = [token.id for token in self.merge(written)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            ids = self._encode(unit)
+        if len(unit) <= _KEPT_LENGTH and len(self) < _KEPT_UNITS:
             self[unit] = ids
         return ids
 
@@ -59,8 +75,6 @@ class Encoder(dict):
             return b""
         if _RARE_BLANKS.search(text):
             return self._encode(text)
-        if len(self) > _KEPT_UNITS:
-            self.clear()
         return b"".join([self[unit] for unit in _UNITS.findall(text)])
 
 
