@@ -54,6 +54,15 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
     return over + np.uint32(least)
 
 
+def _halves(ids: bytes) -> bytes:
+    """The low halves of all ids, then the high ones: those are mostly zero and take no room in a shuffle."""
+    return np.frombuffer(ids, "<u2").reshape(-1, 2).T.tobytes()
+
+
+def _joined(halves: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(halves, "<u2").reshape(2, -1).T).view(ID).ravel()
+
+
 def write_tokens(
     docs: DataFrame, path: str, vocabulary: str, text: str = "text", key: str = "doc_id", end_id: int = 2
 ) -> None:
@@ -67,13 +76,13 @@ def write_tokens(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(shared.value)
         for rows in batches:
-            yield rows.assign(body=[encoder.ids(t) + end for t in rows["body"]])
+            yield rows.assign(body=[_halves(encoder.ids(t) + end) for t in rows["body"]])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, start = [], 0, 0
 
         def row() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(body for _, _, body in held), ID)
+            ids = np.concatenate([_joined(body) for _, _, body in held])
             blocks = [encode_block(ids[a : a + BLOCK]) for a in range(0, len(ids), BLOCK)]
             index = np.cumsum([0, *map(len, blocks)])[:-1]
             keys, lengths = [k for _, k, _ in held], [len(body) // 4 for _, _, body in held]
