@@ -27,7 +27,9 @@ def parse_decimal_comma(c: ColumnOrName) -> Column:
     Every comma becomes a point and surrounding spaces are ignored; text that
     is then not a decimal number (``NA``, ``-``, empty) gives null.
     """
-    return F.trim(F.replace(_col(c), F.lit(","), F.lit("."))).try_cast("double")
+    text = F.trim(F.replace(_col(c), F.lit(","), F.lit(".")))
+    # A cast alone would also read suffixes, hexadecimal digits and NaN.
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
 
 
 def within_bounds(c: ColumnOrName, lower: float, upper: float) -> Column:

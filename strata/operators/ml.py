@@ -14,8 +14,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def fit_least_squares(
@@ -62,12 +63,18 @@ def fit_least_squares(
     return df.sparkSession.createDataFrame([values], schema)
 
 
-def als_model(user: str, item: str, rating: str, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> ALS:
+# Items that can be recommended.
+CANDIDATES = 500
+
+
+def als_model(user: str, item: str, rating: str, blocks: int, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> ALS:
     return ALS(
         userCol=user,
         itemCol=item,
         ratingCol=rating,
         rank=rank,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         maxIter=max_iter,
         regParam=reg,
         seed=seed,
@@ -78,16 +85,21 @@ def als_model(user: str, item: str, rating: str, rank: int = 10, max_iter: int =
 
 
 def als_recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10) -> DataFrame:
-    """Top ``k`` items per user from a seeded ALS factorisation: user, rank, item, score."""
-    model = als_model(user, item, rating).fit(ratings.select(user, item, rating))
-    recs = model.recommendForAllUsers(k)
-    exploded = recs.select(user, F.posexplode("recommendations").alias("pos", "rec"))
-    return exploded.select(
-        user,
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col(f"rec.{item}").cast("long").alias(item),
-        F.col("rec.rating").cast("double").alias("predicted_rating"),
-    )
+    """Top ``k`` new items per user from a seeded ALS factorisation: user, rank, item, score.
+
+    Candidates are the ``CANDIDATES`` items with most ratings, without those
+    the user has rated; so the work grows with the users, not with users times
+    items.  A user who has rated nearly all of them gets fewer than ``k``.
+    """
+    blocks = ratings.sparkSession.sparkContext.defaultParallelism
+    model = als_model(user, item, rating, blocks).fit(ratings.select(user, item, rating))
+    popular = ratings.groupBy(item).count().orderBy(F.desc("count"), item).limit(CANDIDATES).collect()
+    offers = F.array(*[F.lit(r[item]) for r in popular]).cast(ArrayType(ratings.schema[item].dataType))
+    rated = ratings.groupBy(user).agg(F.collect_set(item).alias("rated"))
+    new = rated.select(user, F.explode(F.array_except(offers, "rated")).alias(item))
+    order = Window.partitionBy(user).orderBy(F.desc("prediction"), item)
+    scored = model.transform(new).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return scored.select(user, "rank", item, F.col("prediction").cast("double").alias("predicted_rating"))
 
 
 def als_predict_holdout(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
@@ -95,5 +107,6 @@ def als_predict_holdout(train: DataFrame, test: DataFrame, user: str, item: str,
 
     Test pairs whose user or item is unknown to the model are dropped.
     """
-    model = als_model(user, item, rating).fit(train.select(user, item, rating))
+    blocks = train.sparkSession.sparkContext.defaultParallelism
+    model = als_model(user, item, rating, blocks).fit(train.select(user, item, rating))
     return model.transform(test.select(user, item, rating))

@@ -13,32 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(
-    df: DataFrame,
-    group: str,
-    value: str,
-    name: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Distinct ``value`` per ``group``: a HyperLogLog++ estimate, exact for small groups.
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, name: str, log_entries: int = 14) -> DataFrame:
+    """Distinct ``value`` per ``group`` from one theta sketch per group.
 
-    With ``rsd = 0.01`` the estimate's standard error is 1%, so a 5% bound
-    holds with a wide margin for large groups.  Groups whose estimate is
-    under ``exact_below`` are recounted exactly; only their rows take part in
-    that second, exact aggregation, so its cost is bounded by
-    ``exact_below`` distinct values per small group.
+    A sketch keeps the ``2 ** log_entries`` smallest hashes.  It is exact while
+    all distinct values fit, and beyond that its standard error is about
+    ``1 / sqrt(2 ** log_entries)``: 0.8% by default.  Repeated values change nothing.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    exact = (
-        df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-        .withColumnRenamed(group, "_g")
-    )
-    joined = est.join(exact, est[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, F.coalesce("_exact", "_est").cast("long").alias(name))
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def approx_quantiles_per_group(

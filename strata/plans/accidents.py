@@ -78,13 +78,13 @@ def distinct_accidents(caract: DataFrame) -> DataFrame:
 def distinct_persons(usagers: DataFrame, *columns: str) -> DataFrame:
     """Distinct keyed persons, reduced to ``columns`` (one row per ``id_usager``)."""
     cols = list(dict.fromkeys([KEY, "id_usager", *columns]))
-    return usagers.where(F.col(KEY).isNotNull()).select(*cols).dropDuplicates(["id_usager"])
+    return usagers.where(F.col(KEY).isNotNull()).select(*cols).distinct()
 
 
 def distinct_vehicles(vehicules: DataFrame, *columns: str) -> DataFrame:
     """Distinct keyed vehicles, reduced to ``columns`` (one row per ``id_vehicule``)."""
     cols = list(dict.fromkeys([KEY, "id_vehicule", *columns]))
-    return vehicules.where(F.col(KEY).isNotNull()).select(*cols).dropDuplicates(["id_vehicule"])
+    return vehicules.where(F.col(KEY).isNotNull()).select(*cols).distinct()
 
 
 def clean_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -440,14 +440,22 @@ def accident_worst_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def accident_persons_by_sex_and_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons of known accidents per sex and severity; each person counts once."""
+    persons = distinct_persons(load_raw(spark, source_dir, USAGERS), "sexe", "grav")
+    known = load_raw(spark, source_dir, CARACT).select(KEY)
+    return persons.join(known, KEY, "left_semi").groupBy("sexe", "grav").agg(F.count(F.lit(1)).alias("n_persons"))
+
+
+def accidents_complete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned accidents that have every value the weather, time and place analyses need."""
+    caract = clean.clean_table(load_raw(spark, source_dir, CARACT), CARACT)
+    return clean.drop_missing(caract, ["an", "mois", "jour", "hrmn", "atm", "dep"])
+
+
 def approx_persons_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct persons per department, exact for small departments."""
-    persons = (
-        load_raw(spark, source_dir, USAGERS)
-        .where(F.col(KEY).isNotNull())
-        .select(KEY, "id_usager")
-        .distinct()
-    )
+    """Approximate distinct persons per department, by one sketch for each."""
+    persons = load_raw(spark, source_dir, USAGERS).where(F.col(KEY).isNotNull()).select(KEY, "id_usager")
     deps = load_raw(spark, source_dir, CARACT).where(F.col(KEY).isNotNull()).select(KEY, "dep").distinct()
     pairs = persons.join(deps, KEY, "inner").select("dep", "id_usager")
     return sketch.approx_distinct_per_group(pairs, "dep", "id_usager", "approx_persons")

@@ -180,15 +180,18 @@ def tag_recent(latest: DataFrame, share: float = 0.2) -> DataFrame:
     """Flag each user's most recent ratings (``_test``); the others are for training.
 
     A user's cut-off is the approximate ``1 - share`` quantile of their rating
-    times, from a mergeable per-user sketch joined back at user grain; users
-    with a single rating stay entirely in training.
+    times, from a mergeable per-user sketch joined back at user grain.  Where
+    that is the latest time itself, the ratings of that time are held out;
+    users who rated at one time only stay entirely in training.
     """
     cut = latest.groupBy("userId").agg(
         F.percentile_approx("timestamp", 1.0 - share, 10_000).alias("_cut"),
-        F.count(F.lit(1)).alias("_n"),
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
     )
+    at, last = F.col("timestamp"), F.col("_last")
     return latest.join(cut, "userId").withColumn(
-        "_test", (F.col("_n") > 1) & (F.col("timestamp") > F.col("_cut"))
+        "_test", (F.col("_first") < last) & ((at > F.col("_cut")) | (at == last))
     )
 
 

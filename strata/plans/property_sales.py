@@ -97,10 +97,17 @@ def price_per_m2_by_commune(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def commune_ranking(dwelling_rows: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` communes of each department by mean price per square metre (dense rank)."""
-    prices = commune_prices(dwelling_rows)
-    dept = dwelling_rows.groupBy("code_commune").agg(F.min("code_departement").alias("code_departement"))
+    # Names are compared after rows are counted, so the large step groups by hash.
+    named = with_price_per_m2(dwelling_rows).groupBy("code_commune", "code_departement", "nom_commune").agg(
+        F.count("prix_m2").alias("n"), F.sum(F.col("prix_m2").cast("decimal(38,10)")).alias("total")
+    )
+    prices = named.groupBy("code_commune").agg(
+        F.array_min(F.collect_set("code_departement")).alias("code_departement"),
+        F.array_min(F.collect_set("nom_commune")).alias("nom_commune"),
+        (F.sum("total").cast("double") / F.sum("n")).alias("mean_prix_m2"),
+    )
     ranked = window.dense_rank_by(
-        prices.join(dept, "code_commune"), [F.col("mean_prix_m2").desc()], within=["code_departement"], top=top
+        prices, [F.col("mean_prix_m2").desc()], within=["code_departement"], top=top
     )
     return ranked.select(
         "code_departement", "code_commune", "nom_commune", "mean_prix_m2", F.col("rang").cast("int")
@@ -112,6 +119,19 @@ def communes_ranked_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return commune_ranking(dwellings(load_mutations(spark, source_dir)))
 
 
+def property_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per transaction: its rows, its one price, its built surface and the price per square metre.
+
+    The price is null where a transaction's rows state none or several.
+    """
+    rows = clean.drop_exact_duplicates(load_mutations(spark, source_dir))
+    price = F.when(F.min("valeur_fonciere") == F.max("valeur_fonciere"), F.min("valeur_fonciere"))
+    whole = rows.groupBy("id_mutation").agg(
+        F.count(F.lit(1)).alias("n_rows"), price.alias("valeur_fonciere"), F.sum("surface_reelle_bati").alias("surface_bati")
+    )
+    return whole.withColumn("prix_m2", safe_ratio("valeur_fonciere", "surface_bati"))
+
+
 def property_type_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and share of all rows per type of premises (bare land is the null type)."""
     rows = clean.drop_exact_duplicates(load_mutations(spark, source_dir))

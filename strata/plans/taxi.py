@@ -18,7 +18,7 @@ from strata.operators import aggregate, clean, ml, sketch, window
 from strata.operators.join import attach_to_small, broadcast_lookup
 from strata.sources import gold_write, parquet_scan_multi, parquet_write_partitioned, read_table
 from strata.specs import TRIPS, ZONES
-from strata.workspace import fresh_dir, materialize
+from strata.workspace import fresh_dir, materialize, stored
 
 # Study window of pickups, as wall-clock times without time zone: [start, end).
 STUDY_START = "2024-01-01 00:00:00"
@@ -255,6 +255,7 @@ def fare_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     rides = clean.drop_exact_duplicates(load_trips(spark, source_dir)).select(
         "PULocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount"
     )
+    rides = stored(rides, "distinct-fares")  # read for the quartiles and again for the fences
     quartiles = sketch.exact_percentiles_per_group(
         rides, "PULocationID", "fare_amount", [0.25, 0.75], ["q1", "q3"]
     )
@@ -265,6 +266,14 @@ def fare_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("PULocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "q1", "q3")
 
 
+def trips_per_vendor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid distinct rides and exact takings per meter vendor and pickup month."""
+    rides = clean_trips(load_trips(spark, source_dir))
+    return rides.groupBy("VendorID", month_text("tpep_pickup_datetime").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum(exact_money("total_amount")).cast("decimal(18,2)").alias("revenue")
+    )
+
+
 def approx_fare_quantiles_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile fare per pickup zone, exact ride counts."""
     rides = valid_trips(load_trips(spark, source_dir))
@@ -298,11 +307,13 @@ def bronze_to_gold(trips: DataFrame, zones: DataFrame, out_dir: str) -> DataFram
     silver = clean_trips(trips).withColumn("pickup_month", month_text("tpep_pickup_datetime"))
     path = f"{out_dir}/silver/trips"
     parquet_write_partitioned(silver, path, "pickup_month")
-    stored = spark.read.schema(TRIPS.schema.add("pickup_month", "string")).parquet(path)
-    gold_write(weekday_hour_revenue(stored), f"{out_dir}/gold/revenue_by_weekday_hour")
-    gold_write(busiest_routes(stored, zones), f"{out_dir}/gold/top_zone_routes")
-    gold_write(zone_tip_ranking(stored, zones), f"{out_dir}/gold/zones_ranked_by_mean_tip")
-    return monthly_summary(stored)
+    kept = spark.read.schema(TRIPS.schema.add("pickup_month", "string")).parquet(path)
+    # Voided rides are no valid rides, but their negative amounts belong in the takings.
+    takings = clean.drop_exact_duplicates(trips.where(in_study_window()))
+    gold_write(weekday_hour_revenue(takings), f"{out_dir}/gold/revenue_by_weekday_hour")
+    gold_write(busiest_routes(kept, zones), f"{out_dir}/gold/top_zone_routes")
+    gold_write(zone_tip_ranking(kept, zones), f"{out_dir}/gold/zones_ranked_by_mean_tip")
+    return monthly_summary(kept)
 
 
 def taxi_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ CASES = [
     (taxi, "fare_anomalies"),
     (taxi, "fare_per_mile_by_pickup_zone"),
     (taxi, "trips_by_payment_type"),
+    (taxi, "trips_per_vendor_month"),
+    (prop, "property_transactions"),
     (taxi, "taxi_bronze_to_gold"),
     (prop, "dwellings_valid"),
     (prop, "dwelling_price_per_m2"),
