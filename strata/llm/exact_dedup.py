@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import BLANKS, stored
+from strata.llm.common import BLANKS
+from strata.workspace import stored
 
 FILTER_BITS = 1 << 27
 

@@ -30,7 +30,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.workspace import stored
+
 
 PASSAGE, PHRASE = 35, 12
 # Characters of the documents that share an automaton, unless one document has more.

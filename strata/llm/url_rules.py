@@ -18,7 +18,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import shuffle_width, stored
+from strata.llm.common import shuffle_width
+from strata.workspace import stored
 
 LONGEST = ("length(rule)", "length(rule_host)", "rule", "verdict")
 
