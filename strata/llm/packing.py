@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from strata.llm.tokens import load_encoder, shared_vocabulary
 
 CAPACITY = 1024
+# Documents that are packed together; bounds what a task holds.
+TOGETHER = 2000
 # Pieces of at most this length, in groups of this many: small enough to fill windows evenly.
 PIECE, GROUP = 256, 2048
 
@@ -94,8 +96,8 @@ def pack_documents(
 
     Returns one row per piece: ``key, start, length, ids, doc_tokens,
     sequence_id, offset``, with ``ids`` as little-endian unsigned 32-bit
-    integers.  Sequences are packed within a batch of rows, so nothing is
-    shuffled.  A null or empty text is its end id alone; rows with equal or
+    integers.  Documents that are read together are packed together, so nothing
+    is shuffled.  A null or empty text is its end id alone; rows with equal or
     null keys are packed one by one.
     """
     shared = shared_vocabulary(docs.sparkSession, vocabulary)
@@ -104,9 +106,7 @@ def pack_documents(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(shared.value)
         used = TaskContext.get().partitionId() << 36
-        for rows in batches:
-            if rows.empty:
-                continue
+        for rows in (batch.iloc[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
             ids = [encoder.ids(t) + end for t in rows["body"]]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             pieces = pack(lengths, capacity)
