@@ -28,6 +28,8 @@ from strata.llm.tokens import shared_vocabulary
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK, OVERLAP = 32_768, 1024
+# Texts whose ids and bytes a task holds at a time.
+TOGETHER = 500
 _SPLIT = regex.compile(PATTERN)
 # A pre-token is settled if so many characters follow it: no alternative looks further.
 _AHEAD = 3
@@ -91,10 +93,10 @@ def encode_documents(
         encoding = load_encoding(shared.value)
         ids = [encoding.encode_ordinary(piece) for piece in pieces]
         decoded = b"".join(map(encoding.decode_bytes, ids))
-        return {"id": name, "ids": np.array([i for part in ids for i in part], np.int32), "decoded": decoded}
+        return {"id": name, "ids": np.concatenate([np.array(part, np.int32) for part in ids]), "decoded": decoded}
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in (batch.iloc[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
             yield pd.DataFrame([encoded(i, [t]) for i, t in zip(rows["id"].astype(object), rows["body"])], columns=["id", "ids", "decoded"])
 
     def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
