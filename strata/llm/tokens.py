@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 ID = np.dtype("<u4")
 _UNITS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # Any other white space may join a run of blanks, which must then not be cut.
-_RARE_BLANKS = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
+_RARE_BLANKS = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _KEPT_UNITS, _KEPT_LENGTH = 600_000, 64
 # A blank at most, then Latin letters and visible ASCII: such units are split here as the vocabulary's own splitter does.
 _PLAIN = re.compile(r"[ \n]?[!-~À-ÖØ-öø-ɏ]+")
