@@ -4,12 +4,14 @@ Examples (``spark-submit`` or plain ``python -m`` with a local Spark)::
 
     python -m strata accidents --source /raw --out /lake/accidents
     python -m strata accidents --csv-dir /delivered --out /lake/accidents
+    python -m strata property --csv-dir /delivered --out /lake/property
     python -m strata taxi --source /raw --out /lake/taxi
     python -m strata query severity_by_weather --source /raw --write /lake/gold/severity
 
 ``--source`` is a folder holding the raw tables as ``<name>.parquet``;
-``--csv-dir`` a folder holding the delivered accident files as
-``<name>.csv`` (``;``-separated, with a header).
+``--csv-dir`` a folder holding the delivered files, with headers: accidents as
+``<name>.csv`` separated by ``;``, property sales as Latin-1 ``mutations*.csv.gz``
+separated by ``|``, films as ``ratings.csv`` and ``movies.csv`` separated by commas.
 """
 
 from __future__ import annotations
@@ -55,6 +57,10 @@ def run_job(spark: SparkSession, job: str, source: str | None, csv_dir: str | No
         return taxi.bronze_to_gold(
             read_table(spark, source, "trips", TRIPS.schema), read_table(spark, source, "zones", ZONES.schema), out
         )
+    if job == "property" and csv_dir:
+        return property_sales.bronze_to_gold(property_sales.load_delivered(spark, f"{csv_dir}/mutations*.csv.gz"), out)
+    if job == "films" and csv_dir:
+        return films.bronze_to_gold(*films.load_delivered(spark, csv_dir), out)
     if job == "property":
         return property_sales.bronze_to_gold(read_table(spark, source, "mutations", MUTATIONS.schema), out)
     return films.bronze_to_gold(
@@ -69,8 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     for job in JOBS:
         p = sub.add_parser(job, help=f"run the whole {job} job: silver layer and gold results")
         p.add_argument("--source", help="folder of raw <name>.parquet tables")
-        if job == "accidents":
-            p.add_argument("--csv-dir", help="folder of delivered <name>.csv files instead of --source")
+        if job != "taxi":
+            p.add_argument("--csv-dir", help="folder of delivered files instead of --source")
         p.add_argument("--out", required=True, help="folder receiving silver/ and gold/")
     q = sub.add_parser("query", help="run one query and show or store its result")
     q.add_argument("name", choices=sorted(queries))
@@ -88,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     csv_dir = getattr(args, "csv_dir", None)
     if not args.source and not csv_dir:
-        parser.error("give --source (or --csv-dir for accidents)")
+        parser.error("give --source (or --csv-dir, except for taxi)")
     run_job(spark, args.command, args.source, csv_dir, args.out.rstrip("/")).show(truncate=False)
     return 0
 

@@ -1,12 +1,13 @@
 """Profiling and data-quality audits.
 
 Each audit is a single aggregate per table (one scan, partial aggregation
-before the shuffle) and returns a small DataFrame; nothing is collected.
+before the shuffle) and returns a small DataFrame; only file headers are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,30 +160,17 @@ def header_conformance(
 ) -> DataFrame:
     """Compare each file's header with the declared column names, position by position.
 
-    The header is the first line of each file: lines of the split that starts
-    the file (``file_block_start = 0``) are numbered in reading order and the
-    smallest number wins.  Only that line per file survives the aggregation,
-    so no file is ever gathered whole.
+    A path may name one file or a folder of them.  Of each file only the first
+    line is asked for, so the work does not grow with the files' length.
     """
     frames = []
     for name, path in files.items():
-        lines = spark.read.text(path).select(
-            "value",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_no"),
+        firsts = [spark.read.text(file).first() for file in map(unquote, spark.read.text(path).inputFiles())]
+        names = [first["value"].rstrip("\r").split(sep) for first in firsts if first]
+        header = spark.createDataFrame(
+            [(name, i + 1, c) for columns in names for i, c in enumerate(columns)],
+            "table_name string, position int, header_name string",
         )
-        first = (
-            lines.where(F.col("block_start") == 0)
-            .groupBy("file_path")
-            .agg(F.min_by("value", "line_no").alias("header"))
-        )
-        header = first.select(
-            F.lit(name).alias("table_name"),
-            F.posexplode(F.split(F.regexp_replace("header", "\r$", ""), sep, -1)).alias(
-                "pos", "header_name"
-            ),
-        ).select("table_name", (F.col("pos") + 1).alias("position"), "header_name")
         want = spark.createDataFrame(
             [(name, i + 1, c) for i, c in enumerate(declared[name])],
             "table_name string, position int, declared_name string",

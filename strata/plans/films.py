@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import clean, ml, quality, window
 from strata.operators.join import attach_to_small
-from strata.sources import gold_write, read_table
+from strata.sources import csv_scan_typed, gold_write, newest_version, read_table, write_version
 from strata.specs import MOVIES, RATINGS
 from strata.workspace import fresh_dir, materialize
 
@@ -34,6 +34,14 @@ def load_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, MOVIES.name, MOVIES.schema)
 
 
+def load_delivered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Ratings and films from ``ratings.csv`` and ``movies.csv``: commas, titles quoted with doubled quotes."""
+    ratings, films = (
+        csv_scan_typed(spark, f"{folder}/{spec.name}.csv", spec.schema, sep=",", escape='"') for spec in (RATINGS, MOVIES)
+    )
+    return ratings, films
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user, film): greatest timestamp, then higher rating.
 
@@ -62,24 +70,26 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_ratings(rows)
 
 
-def store_merged(spark: SparkSession, store_dir: str, version: int, current_path: str | None, batch: DataFrame) -> str:
-    """Write the merge of ``batch`` into the table at ``current_path`` as a new version.
+def store_merged(batch: DataFrame, store: str) -> str:
+    """Merge ``batch`` into the newest version of the table in ``store``, as its next version.
 
-    Each version is written to its own folder; readers switch to it only once
-    Spark's commit marks it complete, so the table is replaced atomically per
-    batch and the previous version stays readable meanwhile.
+    Returns the path of the new version.
     """
-    current = spark.read.schema(RATINGS.schema).parquet(current_path) if current_path else None
-    path = f"{store_dir}/version={version:06d}"
-    merge_latest(current, batch).write.mode("errorifexists").parquet(path)
-    return path
+    spark = batch.sparkSession
+    newest = newest_version(spark, store)
+    current = spark.read.schema(RATINGS.schema).parquet(newest) if newest else None
+    return write_version(merge_latest(current, batch), store)
 
 
 def ratings_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest rating per user and film, merged into a stored table and read back."""
+    """Latest rating per user and film: older ratings stored first, newer ones merged in, then read back."""
+    ratings = load_ratings(spark, source_dir)
+    middle = ratings.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    newer = F.coalesce(F.col("timestamp") > F.lit(middle), F.lit(False))
     store = fresh_dir(spark, "latest-ratings")
-    path = store_merged(spark, store, 1, None, load_ratings(spark, source_dir))
-    return spark.read.schema(RATINGS.schema).parquet(path)
+    for batch in (ratings.where(~newer), ratings.where(newer)):
+        store_merged(batch, store)
+    return spark.read.schema(RATINGS.schema).parquet(newest_version(spark, store))
 
 
 def film_stats(latest: DataFrame) -> DataFrame:

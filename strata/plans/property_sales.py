@@ -193,12 +193,17 @@ def mutations_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_to_gold(load_mutations(spark, source_dir), fresh_dir(spark, "property"))
 
 
-def encoded_load(spark: SparkSession, paths, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
+def load_delivered(spark: SparkSession, paths, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
     """Read compressed, Latin-1 delimited property files with the declared schema.
 
     The codec is chosen from the file extension; text keeps its accents.
     """
-    rows = csv_scan_typed(spark, paths, MUTATIONS.schema, sep=sep, encoding=encoding)
+    return csv_scan_typed(spark, paths, MUTATIONS.schema, sep=sep, encoding=encoding)
+
+
+def encoded_load(spark: SparkSession, paths, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
+    """Names, types and prices of the sales in delivered property files."""
+    rows = load_delivered(spark, paths, sep, encoding)
     return rows.select("id_mutation", "nom_commune", "adresse_nom_voie", "type_local", "valeur_fonciere")
 
 

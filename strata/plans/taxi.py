@@ -285,10 +285,9 @@ def approx_fare_quantiles_by_zone(spark: SparkSession, source_dir: str) -> DataF
 def tip_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fit of the tip on distance and fare over card-paid valid rides; model saved."""
     rides = clean_trips(load_trips(spark, source_dir)).where(F.col("payment_type") == CARD)
-    model_dir = fresh_dir(spark, "tip-model")
-    return ml.fit_least_squares(
-        rides, ["trip_distance", "fare_amount"], "tip_amount", model_dir, ["coef_distance", "coef_fare"]
-    )
+    features, label = ["trip_distance", "fare_amount"], "tip_amount"
+    rows = stored(rides.select(*features, label), "tip-training")  # read for the fit and again for its summary
+    return ml.fit_least_squares(rows, features, label, fresh_dir(spark, "tip-model"), ["coef_distance", "coef_fare"])
 
 
 def monthly_load(spark: SparkSession, paths: list[str]) -> DataFrame:

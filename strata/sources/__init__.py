@@ -8,14 +8,17 @@ from strata.sources.files import (
     silver_scan_pruned,
 )
 from strata.sources.sinks import gold_write, parquet_write_partitioned, upsert_by_key
+from strata.sources.versions import newest_version, write_version
 
 __all__ = [
     "csv_scan_typed",
     "dataset_load",
     "gold_write",
+    "newest_version",
     "parquet_scan_multi",
     "parquet_write_partitioned",
     "read_table",
     "silver_scan_pruned",
     "upsert_by_key",
+    "write_version",
 ]

@@ -23,12 +23,14 @@ def csv_scan_typed(
     sep: str = ";",
     header: bool = True,
     encoding: str = "UTF-8",
+    escape: str = "\\",
 ) -> DataFrame:
     """Read delimited text with a declared schema, binding fields by position.
 
     No inference pass runs over the data.  A field that does not parse as its
     declared type becomes null (permissive mode); a short line gets nulls
     for its missing fields.  Compression is picked from the file extension.
+    ``escape`` stands before a quote inside a quoted field.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -37,6 +39,7 @@ def csv_scan_typed(
         .option("sep", sep)
         .option("header", header)
         .option("encoding", encoding)
+        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(list(paths))

@@ -1,7 +1,8 @@
 """Aggregates kept current while files keep arriving in a folder.
 
 A job reads the folder as a file stream with the table's declared schema,
-aggregates, and rewrites the complete result table after each micro-batch.
+aggregates, and writes the complete result as a new version after each
+micro-batch; readers take the newest complete one (``newest_version``).
 The checkpoint records which files were processed and holds the running
 aggregate state, so a job that stops and restarts from the same checkpoint
 counts every file exactly once.  No watermark is set: late rows are added
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions import date_from_parts, exact_money
+from strata.sources import write_version
 
 
 def keep_current(
@@ -26,13 +28,13 @@ def keep_current(
     source_dir: str,
     schema: StructType,
     aggregate: Callable[[DataFrame], DataFrame],
-    out_path: str,
+    store: str,
     checkpoint_dir: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Process every file not yet seen under ``source_dir`` and rewrite the result table.
+    """Process every file not yet seen under ``source_dir`` and replace the result table in ``store``.
 
     Without ``every``, runs until the files present at start are processed
     (``availableNow``) and returns, so it can be scheduled repeatedly.  With
@@ -43,7 +45,7 @@ def keep_current(
     result = aggregate(stream)
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        write_version(batch, store)
 
     writer = (
         result.writeStream.outputMode("complete")

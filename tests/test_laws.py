@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import films
-from strata.sources import parquet_write_partitioned, upsert_by_key
+from strata.sources import newest_version, parquet_write_partitioned, upsert_by_key, write_version
 from strata.specs import RATINGS
 from strata.streaming import file_aggregate
 
@@ -45,12 +46,25 @@ def test_merge_in_any_split_and_order_gives_the_same_table(spark):
 
 def test_stored_versions_leave_the_previous_one_readable(spark, tmp_path):
     store = str(tmp_path / "latest")
-    v1 = films.store_merged(spark, store, 1, None, _ratings(spark, RATING_ROWS[:3]))
-    v2 = films.store_merged(spark, store, 2, v1, _ratings(spark, RATING_ROWS[3:]))
+    v1 = films.store_merged(_ratings(spark, RATING_ROWS[:3]), store)
+    v2 = films.store_merged(_ratings(spark, RATING_ROWS[3:]), store)
     assert spark.read.parquet(v1).count() == 1
     assert _sorted(spark.read.schema(RATINGS.schema).parquet(v2)) == _sorted(films.merge_latest(None, _ratings(spark, RATING_ROWS)))
 
 
+def test_interrupted_write_leaves_the_last_version_in_place(spark, tmp_path):
+    store = str(tmp_path / "table")
+    assert newest_version(spark, store) is None
+    good = write_version(spark.range(3), store)
+    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(failing, store)
+    os.makedirs(f"{store}/version=7/_temporary")  # as left by a writer that was killed
+    assert newest_version(spark, store) == good and spark.read.parquet(good).count() == 3
+    later = write_version(spark.range(5), store)
+    assert newest_version(spark, store) == later != good
+
+
 def test_upsert_replaces_keys_and_is_idempotent(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k long, v string")
     changes = spark.createDataFrame([(2, "B"), (2, "B2"), (3, "C")], "k long, v string")
@@ -77,7 +91,7 @@ def test_stream_restarts_count_each_file_once(spark, tmp_path):
     rows.where(F.col("userId") != 1).write.mode("append").parquet(source)
     file_aggregate.keep_current(spark, source, RATINGS.schema, file_aggregate.movie_rating_stats, out, ckpt)
     file_aggregate.keep_current(spark, source, RATINGS.schema, file_aggregate.movie_rating_stats, out, ckpt)
-    got = {r.movieId: (r.n_ratings, r.rating_sum) for r in spark.read.parquet(out).collect()}
+    got = {r.movieId: (r.n_ratings, r.rating_sum) for r in spark.read.parquet(newest_version(spark, out)).collect()}
     assert got == {10: (5, 19.5), 11: (1, 1.0), 12: (1, 0.5)}
     assert os.path.isdir(ckpt)
 
@@ -93,5 +107,5 @@ def test_stream_can_run_as_a_service(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = {r.movieId: r.n_ratings for r in spark.read.parquet(out).collect()}
+    got = {r.movieId: r.n_ratings for r in spark.read.parquet(newest_version(spark, out)).collect()}
     assert got == {10: 5, 11: 1, 12: 1}
