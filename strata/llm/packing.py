@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,30 +104,30 @@ def pack_documents(
     shared = shared_vocabulary(docs.sparkSession, vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(shared.value)
         used = TaskContext.get().partitionId() << 36
-        for rows in (batch.iloc[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
-            ids = [encoder.ids(t) + end for t in rows["body"]]
+        for rows in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
+            ids = [encoder.ids(t) + end for t in rows["body"].to_pylist()]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             pieces = pack(lengths, capacity)
             spans = zip(pieces["text"], pieces["start"] * 4, (pieces["start"] + pieces["length"]) * 4)
-            yield pd.DataFrame(
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "id": rows["id"].take(pieces["text"]).to_numpy(),
-                    "start": pieces["start"],
-                    "length": pieces["length"],
-                    "ids": [ids[t][a:b] for t, a, b in spans],
-                    "doc_tokens": lengths[pieces["text"]],
-                    "sequence_id": pieces["sequence"] + used,
-                    "offset": pieces["offset"],
+                    "id": rows["id"].take(pa.array(pieces["text"])),
+                    "start": pa.array(pieces["start"]),
+                    "length": pa.array(pieces["length"]),
+                    "ids": pa.array([ids[t][a:b] for t, a, b in spans], pa.binary()),
+                    "doc_tokens": pa.array(lengths[pieces["text"]]),
+                    "sequence_id": pa.array(pieces["sequence"] + used),
+                    "offset": pa.array(pieces["offset"]),
                 }
             )
             used += int(pieces["sequence"].max()) + 1
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    packed = rows.mapInPandas(
+    packed = rows.mapInArrow(
         run, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("id", key)

@@ -22,8 +22,8 @@ def symbols(texts: list[str], width: int) -> np.ndarray:
     return codes
 
 
-def _forward(codes: np.ndarray, table: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states over time of one direction, and what its gradient needs."""
+def _forward(codes: np.ndarray, table: np.ndarray, turn: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """Hidden states over time of one direction and, when learning, what its gradient needs."""
     count, width = codes.shape
     h, c, steps = np.zeros((count, HIDDEN)), np.zeros((count, HIDDEN)), []
     states = np.empty((width, count, HIDDEN))
@@ -33,7 +33,8 @@ def _forward(codes: np.ndarray, table: np.ndarray, turn: np.ndarray) -> tuple[np
         write, keep, show = np.split(gates, 3, axis=1)
         before, c = c, keep * c + write * new
         bent = np.tanh(c)
-        steps.append((h, before, write, keep, show, new, bent))
+        if learning:
+            steps.append((h, before, write, keep, show, new, bent))
         h = states[t] = show * bent
     return states, steps
 
@@ -82,15 +83,15 @@ class Tagger:
             size(2 * HIDDEN + 1, tags), np.zeros((tags, tags)),
         )
 
-    def _scores(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-        ahead, first = _forward(codes, self.ahead, self.ahead_turn)
-        back, second = _forward(codes[:, ::-1], self.back, self.back_turn)
+    def _scores(self, codes: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, list, list]:
+        ahead, first = _forward(codes, self.ahead, self.ahead_turn, learning)
+        back, second = _forward(codes[:, ::-1], self.back, self.back_turn, learning)
         states = np.concatenate((ahead, back[::-1], np.ones((*ahead.shape[:2], 1))), axis=2)
         return states @ self.tags, states, first, second
 
     def loss(self, codes: np.ndarray, wanted: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """Mean negative log likelihood of the wanted tags, and its gradients in the order of the fields."""
-        scores, states, first, second = self._scores(codes)
+        scores, states, first, second = self._scores(codes, learning=True)
         width, count, _ = scores.shape
         ahead, back = np.empty_like(scores), np.zeros_like(scores)
         ahead[0] = scores[0]
