@@ -213,3 +213,23 @@ def encoding_audit(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
             .select(F.lit(name).alias("file_name"), "n_lines", "n_ascii", "n_utf8", "n_invalid")
         )
     return union_all(frames)
+
+
+def link_audit(child: DataFrame, parent: DataFrame, keys: Sequence[str], child_name: str, parent_name: str) -> DataFrame:
+    """One row: child rows, those with no and with several parent rows, and parent rows without a child.
+
+    Both sides are reduced to one count per key before they meet.  A row with
+    a null among its keys matches nothing.
+    """
+    children = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_children"))
+    parents = parent.groupBy(*keys).agg(F.count(F.lit(1)).alias("_parents"))
+    n, of = F.coalesce("_children", F.lit(0)), F.coalesce("_parents", F.lit(0))
+    total = lambda value, where: F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+    return children.join(parents, list(keys), "full_outer").agg(
+        F.lit(child_name).alias("child"),
+        F.lit(parent_name).alias("parent"),
+        total(n, F.lit(True)).alias("n_rows"),
+        total(n, of == 0).alias("n_orphans"),
+        total(n, of > 1).alias("n_repeated"),
+        total(of, n == 0).alias("n_childless"),
+    )

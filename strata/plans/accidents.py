@@ -16,7 +16,7 @@ every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -47,6 +47,7 @@ from strata.specs import (
     SPEED_LIMIT_RULE,
     USAGERS,
     VEHICULES,
+    RangeRule,
     TableSpec,
 )
 from strata.workspace import fresh_dir
@@ -453,6 +454,69 @@ def accidents_complete(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.drop_missing(caract, ["an", "mois", "jour", "hrmn", "atm", "dep"])
 
 
+def _cell(column: str, rule: RangeRule) -> Column:
+    """The hundredth of a degree a coordinate lies in, from its decimal digits; null where it is no valid coordinate."""
+    value = within_bounds(parse_decimal_comma(column), rule.lower, rule.upper)
+    # Digits are cut from the text, since a double may lie just below the number as written.
+    written = F.replace(F.trim(column), F.lit(","), F.lit(".")).try_cast("decimal(38,20)")
+    return F.when(value.isNotNull(), (F.floor(written * 100) / 100).cast("decimal(5,2)"))
+
+
+def accident_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents and persons killed per map cell of a hundredth of a degree.
+
+    An accident whose rows lie in several cells counts in each of them.
+    """
+    cells = load_raw(spark, source_dir, CARACT).where(F.col(KEY).isNotNull()).select(
+        KEY, _cell("lat", LAT_RULE).alias("lat_cell"), _cell("long", LONG_RULE).alias("long_cell")
+    )
+    killed = distinct_persons(load_raw(spark, source_dir, USAGERS).where(F.col("grav") == KILLED))
+    per_accident = killed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_killed"))
+    return (
+        cells.dropna().distinct().join(per_accident, KEY, "left").groupBy("lat_cell", "long_cell")
+        .agg(F.count(F.lit(1)).alias("n_accidents"), F.coalesce(F.sum("_killed"), F.lit(0)).alias("n_killed"))
+    )
+
+
+def accident_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per link between two accident tables, the rows a join would lose or repeat; always four rows."""
+    raw = load_all_raw(spark, source_dir)
+    rows = {
+        "caract": distinct_accidents(raw["caract"]),
+        "lieux": clean.deduplicate_keyed(raw["lieux"], KEY),
+        "vehicules": distinct_vehicles(raw["vehicules"]),
+        "usagers": distinct_persons(raw["usagers"], "id_vehicule"),
+    }
+    links = [
+        ("lieux", "caract", [KEY]),
+        ("vehicules", "caract", [KEY]),
+        ("usagers", "caract", [KEY]),
+        ("usagers", "vehicules", [KEY, "id_vehicule"]),
+    ]
+    return quality.union_all([quality.link_audit(rows[c], rows[p], keys, c, p) for c, p, keys in links])
+
+
+def vehicle_collision_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents between exactly two vehicles, with persons and deaths, per unordered pair of categories.
+
+    An unknown category comes second.
+    """
+    vehicles = distinct_vehicles(load_raw(spark, source_dir, VEHICULES), "catv")
+    pairs = vehicles.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("catv").alias("catv_1"),
+        F.when(F.count("catv") == 2, F.max("catv")).alias("catv_2"),
+    ).where(F.col("_n") == 2)
+    persons = distinct_persons(load_raw(spark, source_dir, USAGERS), "grav").groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_persons"), F.count_if(F.col("grav") == KILLED).alias("_killed")
+    )
+    return pairs.join(persons, KEY, "left").groupBy("catv_1", "catv_2").agg(
+        F.count(F.lit(1)).alias("n_accidents"),
+        F.coalesce(F.sum("_persons"), F.lit(0)).alias("n_persons"),
+        F.coalesce(F.sum("_killed"), F.lit(0)).alias("n_killed"),
+    )
+
+
 def approx_persons_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct persons per department, by one sketch for each."""
     persons = load_raw(spark, source_dir, USAGERS).where(F.col(KEY).isNotNull()).select(KEY, "id_usager")
