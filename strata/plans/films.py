@@ -36,10 +36,8 @@ def load_movies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_delivered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Ratings and films from ``ratings.csv`` and ``movies.csv``: commas, titles quoted with doubled quotes."""
-    ratings, films = (
-        csv_scan_typed(spark, f"{folder}/{spec.name}.csv", spec.schema, sep=",", escape='"') for spec in (RATINGS, MOVIES)
-    )
-    return ratings, films
+    ratings = csv_scan_typed(spark, f"{folder}/{RATINGS.name}.csv", RATINGS.schema, sep=",")
+    return ratings, csv_scan_typed(spark, f"{folder}/{MOVIES.name}.csv", MOVIES.schema, sep=",", quoted=True)
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -250,6 +248,16 @@ def bronze_to_gold(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataF
     return read.join(kept, "table_name").select("table_name", "rows_read", "rows_kept")
 
 
+def files_to_gold(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The film job from delivered files; returns every film of the silver catalogue with its ratings."""
+    bronze_to_gold(*load_delivered(spark, folder), out_dir)
+    latest = spark.read.schema(RATINGS.schema).parquet(f"{out_dir}/silver/ratings")
+    films = spark.read.schema(MOVIES.schema).parquet(f"{out_dir}/silver/movies")
+    return films.join(film_stats(latest), "movieId", "left").select(
+        "movieId", "title", "genres", F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "mean_rating"
+    )
+
+
 def movielens_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the film job into a fresh folder of the session's shared storage."""
     return bronze_to_gold(load_ratings(spark, source_dir), load_movies(spark, source_dir), fresh_dir(spark, "films"))

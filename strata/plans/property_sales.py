@@ -160,19 +160,27 @@ def clean_mutations(df: DataFrame) -> DataFrame:
     return clean.drop_exact_duplicates(priced(df))
 
 
-def bronze_to_gold(mutations: DataFrame, out_dir: str) -> DataFrame:
-    """The property job: clean, store silver by department, store the price analyses.
+def store(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Store cleaned sales as silver by department and the price analyses as gold; returns silver as read back.
 
-    Returns raw rows, kept rows and kept transactions per department.
+    An empty department has no folder name of its own and comes back as null.
     """
-    spark = mutations.sparkSession
     path = f"{out_dir}/silver/mutations"
-    parquet_write_partitioned(clean_mutations(mutations), path, "code_departement")
-    silver = spark.read.schema(MUTATIONS.schema).parquet(path)
+    parquet_write_partitioned(cleaned, path, "code_departement")
+    silver = cleaned.sparkSession.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
     dw = dwellings(silver)
     gold_write(commune_prices(dw), f"{out_dir}/gold/price_per_m2_by_commune")
     gold_write(commune_ranking(dw), f"{out_dir}/gold/communes_ranked_by_price")
     gold_write(monthly_price_trend(dw), f"{out_dir}/gold/mutations_monthly_price_trend")
+    return silver
+
+
+def bronze_to_gold(mutations: DataFrame, out_dir: str) -> DataFrame:
+    """The property job: clean, store silver by department, store the price analyses.
+
+    Returns raw rows, kept rows and kept transactions per department.
+    """
+    silver = store(clean_mutations(mutations), out_dir)
     raw = aggregate.count_by_key(mutations, ["code_departement"], "n_rows_in").withColumnRenamed(
         "code_departement", "_d"
     )
@@ -193,6 +201,17 @@ def mutations_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_to_gold(load_mutations(spark, source_dir), fresh_dir(spark, "property"))
 
 
+def files_to_gold(spark: SparkSession, paths, out_dir: str) -> DataFrame:
+    """The property job from comma-separated UTF-8 files with quoted text; returns the silver table.
+
+    ``date_mutation`` becomes a date, null unless it is a real one written ``YYYY-MM-DD``.
+    """
+    rows = clean_mutations(csv_scan_typed(spark, paths, MUTATIONS.schema, sep=",", quoted=True))
+    text = F.col("date_mutation")
+    date = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    return store(rows.withColumn("date_mutation", date), out_dir)
+
+
 def load_delivered(spark: SparkSession, paths, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
     """Read compressed, Latin-1 delimited property files with the declared schema.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import band, duration_minutes, exact_money, month_text, safe_ratio, weekday_label
 from strata.operators import aggregate, clean, ml, sketch, window
 from strata.operators.join import attach_to_small, broadcast_lookup
-from strata.sources import gold_write, parquet_scan_multi, parquet_write_partitioned, read_table
+from strata.sources import gold_write, parquet_scan_layouts, parquet_scan_multi, parquet_write_partitioned, read_table
 from strata.specs import TRIPS, ZONES
 from strata.workspace import fresh_dir, materialize, stored
 
@@ -297,24 +297,56 @@ def monthly_load(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out.withColumnRenamed("revenue", "total_amount_sum")
 
 
-def bronze_to_gold(trips: DataFrame, zones: DataFrame, out_dir: str) -> DataFrame:
-    """The taxi job: clean rides, store silver by pickup month, store the three analyses.
+def changed_layout_load(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All rides of monthly files whose column names differ in capitals, or whose types or order changed."""
+    return parquet_scan_layouts(spark, paths, TRIPS.schema)
 
-    Returns rides and takings per pickup month of the silver table.
-    """
-    spark = trips.sparkSession
-    silver = clean_trips(trips).withColumn("pickup_month", month_text("tpep_pickup_datetime"))
-    path = f"{out_dir}/silver/trips"
-    parquet_write_partitioned(silver, path, "pickup_month")
-    kept = spark.read.schema(TRIPS.schema.add("pickup_month", "string")).parquet(path)
+
+def _silver(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(TRIPS.schema.add("pickup_month", "string")).parquet(f"{out_dir}/silver/trips")
+
+
+def _store_gold(trips: DataFrame, kept: DataFrame, zones: DataFrame, out_dir: str) -> None:
+    """Store the three analyses of the rides as delivered (``trips``) and as cleaned (``kept``)."""
     # Voided rides are no valid rides, but their negative amounts belong in the takings.
     takings = clean.drop_exact_duplicates(trips.where(in_study_window()))
     gold_write(weekday_hour_revenue(takings), f"{out_dir}/gold/revenue_by_weekday_hour")
     gold_write(busiest_routes(kept, zones), f"{out_dir}/gold/top_zone_routes")
     gold_write(zone_tip_ranking(kept, zones), f"{out_dir}/gold/zones_ranked_by_mean_tip")
+
+
+def bronze_to_gold(trips: DataFrame, zones: DataFrame, out_dir: str) -> DataFrame:
+    """The taxi job: clean rides, store silver by pickup month, store the three analyses.
+
+    Returns rides and takings per pickup month of the silver table.
+    """
+    silver = clean_trips(trips).withColumn("pickup_month", month_text("tpep_pickup_datetime"))
+    parquet_write_partitioned(silver, f"{out_dir}/silver/trips", "pickup_month")
+    kept = _silver(trips.sparkSession, out_dir)
+    _store_gold(trips, kept, zones, out_dir)
     return monthly_summary(kept)
 
 
+def refresh_month(trips: DataFrame, corrected: DataFrame, zones: DataFrame, month: str, out_dir: str) -> DataFrame:
+    """Replace one month (``YYYY-MM``) of the stored rides and bring the analyses up to date.
+
+    ``trips`` are the rides delivered before, ``corrected`` those of the month.
+    Only that month's folder is written anew.  Returns rides and takings per
+    pickup month before and after; a month absent from either counts as 0.
+    """
+    spark, picked_up = trips.sparkSession, month_text("tpep_pickup_datetime")
+    before = materialize(monthly_summary(_silver(spark, out_dir)))
+    corrected = corrected.where(picked_up == month)
+    clean_trips(corrected).write.mode("overwrite").parquet(f"{out_dir}/silver/trips/pickup_month={month}")
+    kept = _silver(spark, out_dir)
+    _store_gold(trips.where(picked_up != month).unionByName(corrected), kept, zones, out_dir)
+    before = before.select("pickup_month", F.col("n_trips").alias("n_trips_before"), F.col("revenue").alias("revenue_before"))
+    both = before.join(monthly_summary(kept), "pickup_month", "full_outer")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_trips_before", "n_trips")}
+    sums = {c: F.coalesce(c, F.lit(0)).cast("decimal(18,2)") for c in ("revenue_before", "revenue")}
+    return both.withColumns(counts | sums).select("pickup_month", "n_trips_before", "revenue_before", "n_trips", "revenue")
+
+
 def taxi_bronze_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the taxi job into a fresh folder of the session's shared storage."""
     return bronze_to_gold(

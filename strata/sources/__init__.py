@@ -3,6 +3,7 @@
 from strata.sources.files import (
     csv_scan_typed,
     dataset_load,
+    parquet_scan_layouts,
     parquet_scan_multi,
     read_table,
     silver_scan_pruned,
@@ -15,6 +16,7 @@ __all__ = [
     "dataset_load",
     "gold_write",
     "newest_version",
+    "parquet_scan_layouts",
     "parquet_scan_multi",
     "parquet_write_partitioned",
     "read_table",

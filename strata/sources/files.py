@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 from strata.specs import TableSpec
 
 
+# Marks an absent field while a line is read; no text holds this character.
+_NO_TEXT = "\uffff"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read the Parquet table ``{folder}/{name}.parquet``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -23,23 +28,26 @@ def csv_scan_typed(
     sep: str = ";",
     header: bool = True,
     encoding: str = "UTF-8",
-    escape: str = "\\",
+    quoted: bool = False,
 ) -> DataFrame:
     """Read delimited text with a declared schema, binding fields by position.
 
     No inference pass runs over the data.  A field that does not parse as its
     declared type becomes null (permissive mode); a short line gets nulls
     for its missing fields.  Compression is picked from the file extension.
-    ``escape`` stands before a quote inside a quoted field.
+    With ``quoted``, fields in quotes may hold line breaks and doubled quotes,
+    and two quotes alone are empty text, not null; such files are not split.
     """
     if isinstance(paths, str):
         paths = [paths]
+    reader = spark.read
+    if quoted:
+        reader = reader.option("multiLine", True).option("escape", '"').option("nullValue", _NO_TEXT)
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("sep", sep)
         .option("header", header)
         .option("encoding", encoding)
-        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(list(paths))
@@ -65,6 +73,23 @@ def parquet_scan_multi(spark: SparkSession, paths: Sequence[str], schema: Struct
     return spark.read.schema(schema).parquet(*paths)
 
 
+def parquet_scan_layouts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read Parquet files whose column types, order or capitals differ as one table with the given schema.
+
+    Paths of one layout are read together.  A value that does not fit its
+    declared type raises an error.
+    """
+    layouts: dict[str, list[str]] = {}
+    for path in paths:
+        layouts.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    tables = []
+    for same in layouts.values():
+        table = spark.read.parquet(*same)
+        names = {name.lower(): name for name in table.columns}
+        tables.append(table.select(*[table[names[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema]))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def silver_scan_pruned(spark: SparkSession, path: str, schema: StructType, predicate: Column) -> DataFrame:
     """Re-read a partitioned silver table with its schema, keeping rows matching ``predicate``.
 

@@ -1,10 +1,11 @@
 """Whole jobs from delivered files to silver and gold; all rows are made up for the tests."""
 
 import gzip
+from datetime import datetime
 
 from strata.operators import quality
-from strata.plans import films, property_sales
-from strata.specs import MUTATIONS
+from strata.plans import films, property_sales, taxi
+from strata.specs import MUTATIONS, TRIPS, ZONES
 
 
 def _sale(**values) -> str:
@@ -39,6 +40,50 @@ def test_film_job_reads_comma_separated_files(spark, tmp_path):
     assert {r.genre: (r.n_ratings, r.n_movies) for r in genres} == {"Comedy": (50, 1), "Drama": (51, 2)}
 
 
+def test_quoted_property_files_keep_text_apart_from_null(spark, tmp_path):
+    columns = {c: "" for c in MUTATIONS.columns} | {"valeur_fonciere": "2.5", "code_departement": "01", "date_mutation": "2024-02-29"}
+    rows = [
+        {"id_mutation": "a", "nom_commune": '" Saint ""X"", \nY\\ "', "code_postal": '""'},
+        {"id_mutation": "b", "date_mutation": "2023-02-29"},
+        {"id_mutation": "c", "date_mutation": "2024-2-3", "code_departement": "2A"},
+        {"id_mutation": "d", "valeur_fonciere": "1"},
+    ]
+    text = "\n".join([",".join(columns), *[",".join((columns | r).values()) for r in rows], ""])
+    (tmp_path / "sales.csv.gz").write_bytes(gzip.compress(text.encode()))
+    for _ in range(2):  # a second run replaces the first
+        silver = property_sales.files_to_gold(spark, f"{tmp_path}/sales.csv.gz", str(tmp_path / "out"))
+    found = {r.id_mutation: (r.nom_commune, r.code_postal, str(r.date_mutation), r.code_departement) for r in silver.collect()}
+    assert found == {
+        "a": (' Saint "X", \nY\\ ', "", "2024-02-29", "01"),
+        "b": (None, None, "None", "01"),
+        "c": (None, None, "None", "2A"),
+    }
+
+
+def test_corrected_month_replaces_only_that_month(spark, tmp_path):
+    ride = {c: None for c in TRIPS.columns} | {"fare_amount": 1.0, "trip_distance": 1.0, "total_amount": 5.0, "PULocationID": 1, "DOLocationID": 2}
+
+    def rides(*days: tuple[int, float]):
+        rows = [
+            ride | {"tpep_pickup_datetime": datetime(2024, m, 3, 8), "tpep_dropoff_datetime": datetime(2024, m, 3, 9), "total_amount": a}
+            for m, a in days
+        ]
+        return spark.createDataFrame([tuple(r.values()) for r in rows], TRIPS.schema)
+
+    zones = spark.createDataFrame([(1, "B", "One", None), (2, "B", "Two", None)], ZONES.schema)
+    first, corrected, out = rides((1, 5.0), (2, 0.0), (2, 1.0)), rides((2, 7.0)), str(tmp_path)
+    taxi.bronze_to_gold(first, zones, out)
+    january = sorted(p.name for p in (tmp_path / "silver/trips/pickup_month=2024-01").iterdir())
+    once = sorted(map(tuple, taxi.refresh_month(first, corrected, zones, "2024-02", out).collect()))
+    assert once == [("2024-01", 1, 5, 1, 5), ("2024-02", 2, 1, 1, 7)]
+    again = sorted(map(tuple, taxi.refresh_month(first, corrected, zones, "2024-02", out).collect()))
+    assert again == [("2024-01", 1, 5, 1, 5), ("2024-02", 1, 7, 1, 7)]
+    assert january == sorted(p.name for p in (tmp_path / "silver/trips/pickup_month=2024-01").iterdir())
+    assert {r.revenue for r in spark.read.parquet(f"{out}/gold/revenue_by_weekday_hour").collect()} == {5, 7}
+    gone = sorted(map(tuple, taxi.refresh_month(first, rides(), zones, "2024-02", out).collect()))
+    assert gone == [("2024-01", 1, 5, 1, 5), ("2024-02", 1, 7, 0, 0)]
+
+
 def test_headers_are_compared_for_every_file_of_a_folder(spark, tmp_path):
     folder = tmp_path / "two files"
     folder.mkdir()
