@@ -8,15 +8,16 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def fit_least_squares(
@@ -63,8 +64,8 @@ def fit_least_squares(
     return df.sparkSession.createDataFrame([values], schema)
 
 
-# Items that can be recommended.
-CANDIDATES = 500
+# Items scored at a time, and users they are scored for.
+ITEM_BLOCK, USER_BLOCK = 256, 256
 
 
 def als_model(user: str, item: str, rating: str, blocks: int, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> ALS:
@@ -84,22 +85,85 @@ def als_model(user: str, item: str, rating: str, blocks: int, rank: int = 10, ma
     )
 
 
+class Catalogue:
+    """Item factors by falling length, searched for each user's best new items.
+
+    A score is at most the product of the two factors' lengths.  So a user is
+    done once no later item is long enough to reach their ``k``-th best score.
+    """
+
+    def __init__(self, ids: np.ndarray, factors: np.ndarray) -> None:
+        lengths = np.linalg.norm(factors.astype(float), axis=1)
+        order = np.lexsort((ids, -lengths))
+        self.ids, self.factors, self.lengths = ids[order], factors[order], lengths[order]
+        self.by_id = np.argsort(self.ids)
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """Where the items stand; -1 for those without factors."""
+        at = np.searchsorted(self.ids, ids, sorter=self.by_id)
+        found = self.by_id[np.minimum(at, len(self.ids) - 1)]
+        return np.where(self.ids[found] == ids, found, -1)
+
+    def best(self, users: np.ndarray, rated: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of ``users`` with rank, item and score of their ``k`` best items not in ``rated``; ties go to the smaller id."""
+        users = users.astype(float)
+        reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)  # above any rounding of a score
+        owner, place = np.repeat(np.arange(len(users)), [len(r) for r in rated]), self.places(np.concatenate(rated))
+        order = np.argsort(place)
+        owner, place = owner[order], place[order]
+        floor, searching = np.full(len(users), -np.inf), np.arange(len(users))
+        row, rank, item, score = np.empty(0, int), np.empty(0, int), self.ids[:0], np.empty(0)
+        for at in range(0, len(self.ids), ITEM_BLOCK):
+            searching = searching[reach[searching] * self.lengths[at] >= floor[searching]]
+            if not len(searching):
+                break
+            block = self.factors[at : at + ITEM_BLOCK].astype(float)
+            # Summed in one order for all, so that equal factors get equal scores.
+            scores = sum(np.multiply.outer(users[searching, f], block[:, f]) for f in range(block.shape[1]))
+            slot = np.full(len(users), -1)
+            slot[searching] = np.arange(len(searching))
+            known = slice(*np.searchsorted(place, [at, at + ITEM_BLOCK]))
+            mine = slot[owner[known]] >= 0
+            scores[slot[owner[known]][mine], place[known][mine] - at] = np.nan
+            who, which = np.nonzero(scores >= floor[searching, None])
+            row = np.concatenate((row, searching[who]))
+            item = np.concatenate((item, self.ids[at + which]))
+            score = np.concatenate((score, scores[who, which]))
+            order = np.lexsort((item, -score, row))
+            row, item, score = row[order], item[order], score[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+            top = rank <= k
+            row, rank, item, score = row[top], rank[top], item[top], score[top]
+            floor[row[rank == k]] = score[rank == k]
+        return row, rank, item, score
+
+
 def als_recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10) -> DataFrame:
     """Top ``k`` new items per user from a seeded ALS factorisation: user, rank, item, score.
 
-    Candidates are the ``CANDIDATES`` items with most ratings, without those
-    the user has rated; so the work grows with the users, not with users times
-    items.  A user who has rated nearly all of them gets fewer than ``k``.
+    Every item that the user has not rated can be recommended; only a user with
+    fewer than ``k`` such items gets fewer.  The result equals that of scoring
+    all pairs, but items are taken by falling length of their factors and a
+    user's search ends when the rest cannot reach their top ``k``.  The item
+    factors are sent to every task.
     """
-    blocks = ratings.sparkSession.sparkContext.defaultParallelism
+    spark = ratings.sparkSession
+    blocks = spark.sparkContext.defaultParallelism
     model = als_model(user, item, rating, blocks).fit(ratings.select(user, item, rating))
-    popular = ratings.groupBy(item).count().orderBy(F.desc("count"), item).limit(CANDIDATES).collect()
-    offers = F.array(*[F.lit(r[item]) for r in popular]).cast(ArrayType(ratings.schema[item].dataType))
-    rated = ratings.groupBy(user).agg(F.collect_set(item).alias("rated"))
-    new = rated.select(user, F.explode(F.array_except(offers, "rated")).alias(item))
-    order = Window.partitionBy(user).orderBy(F.desc("prediction"), item)
-    scored = model.transform(new).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return scored.select(user, "rank", item, F.col("prediction").cast("double").alias("predicted_rating"))
+    items = model.itemFactors.toArrow()
+    factors = items["features"].combine_chunks().flatten().to_numpy().reshape(len(items), -1)
+    shared = spark.sparkContext.broadcast(Catalogue(items["id"].to_numpy(), factors))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), USER_BLOCK):
+                some = rows.iloc[at : at + USER_BLOCK]
+                row, rank, found, score = shared.value.best(np.stack(some["features"]), list(some["rated"]), k)
+                yield pd.DataFrame({user: some["id"].to_numpy()[row], "rank": rank, item: found, "predicted_rating": score})
+
+    rated = ratings.groupBy(F.col(user).cast("int").alias("id")).agg(F.collect_set(F.col(item).cast("int")).alias("rated"))
+    schema = f"{user} int, rank int, {item} int, predicted_rating double"
+    return model.userFactors.join(rated, "id").mapInPandas(search, schema)
 
 
 def als_predict_holdout(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
