@@ -52,15 +52,18 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, text: str, key: str, shingle: int = SHINGLE) -> DataFrame:
-    """``id, print`` for every row; the fingerprint is kept as a signed 64-bit integer."""
+    """``id, print, digest`` for every row; the fingerprint is kept as a signed 64-bit integer.
+
+    ``digest`` tells apart the texts of rows that share a key.
+    """
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             prints = np.array([simhash(t, shingle) for t in rows["body"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"id": rows["id"], "print": prints})
+            yield pd.DataFrame({"id": rows["id"], "print": prints, "digest": rows["digest"]})
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    return rows.mapInPandas(digest, "id long, print long")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"), F.xxhash64(text).alias("digest"))
+    return rows.mapInPandas(digest, "id long, print long, digest long")
 
 
 class BKTree:
@@ -165,6 +168,16 @@ def _closed_by_last(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"cell": [_END], "node": [0], "print": [0]})
 
 
+def _grouped(docs: DataFrame, text: str, key: str, shingle: int, radius: int) -> DataFrame:
+    """``id, print, digest, group`` for every row; ``group`` is the smallest key of its near copies."""
+    rows = stored(fingerprints(docs, text, key, shingle), "simhash-prints")
+    # Copies share a fingerprint: each one is searched once, under its smallest key.
+    prints = stored(rows.groupBy("print").agg(F.min("id").alias("node")), "simhash-distinct")
+    groups = components(near_links(prints.filter("node is not null"), radius))
+    grouped = prints.join(groups, "node", "left").select("print", F.coalesce("root", "node").alias("group"))
+    return rows.join(stored(grouped, "simhash-groups"), "print")
+
+
 def near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
@@ -175,13 +188,7 @@ def near_duplicates(
     null included, have fingerprint zero and are linked like any other.  Rows
     with a null key get the group of their fingerprint.
     """
-    rows = stored(fingerprints(docs, text, key, shingle), "simhash-prints")
-    # Copies share a fingerprint: each one is searched once, under its smallest key.
-    prints = stored(rows.groupBy("print").agg(F.min("id").alias("node")), "simhash-distinct")
-    groups = components(near_links(prints.filter("node is not null"), radius))
-    grouped = prints.join(groups, "node", "left").select("print", F.coalesce("root", "node").alias("group"))
-    grouped = stored(grouped, "simhash-groups")
-    return rows.join(grouped, "print").select(
+    return _grouped(docs, text, key, shingle, radius).select(
         F.col("id").alias(key),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("group").alias("component_id"),
@@ -191,7 +198,11 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its group; rows with a null key stay."""
-    found = near_duplicates(docs, text, key, shingle, radius)
-    dropped = stored(found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped")), "simhash-dropped")
-    return docs.join(dropped, docs[key] == dropped["dropped"], "left_anti")
+    """The rows of ``docs`` whose key is the smallest of their group; rows with a null key stay.
+
+    Each row is judged by its own text, also where several texts share a key.
+    """
+    found = _grouped(docs, text, key, shingle, radius).filter("id != group")
+    dropped = stored(found.select(F.col("id").alias("dropped"), "digest"), "simhash-dropped")
+    same = (docs[key] == dropped["dropped"]) & (F.xxhash64(docs[text]) == dropped["digest"])
+    return docs.join(dropped, same, "left_anti")

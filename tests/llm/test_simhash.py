@@ -57,6 +57,12 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == set(want.values())
 
 
+def test_texts_that_share_a_key_are_judged_one_by_one(spark):
+    rows = [(1, "one two three"), (5, "one  two three"), (5, "quite another text"), (6, None), (7, None), (7, "a third text"), (None, "one two three")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[i] for i in (0, 2, 3, 5, 6)}
+
+
 def test_crowded_shards_lose_no_link(spark):
     rng = random.Random(2)
     values = {0}
