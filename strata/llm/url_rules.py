@@ -44,8 +44,9 @@ def _key(labels: Column, path: Column) -> Column:
 def open_rules(rules: DataFrame) -> DataFrame:
     """Sorted interval ends with the innermost rule open after each: ``at, top``.
 
-    The windows run over the rules alone: the stack's height is a running sum,
-    and its top is the rule opened last at that height.
+    The stack's height is a running sum, and its top is the rule opened last at
+    that height.  Both are found within ranges of the sorted ends; the height
+    and the open rules are carried from range to range.
     """
     named = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).select(
         _key(_labels(F.col("host")), F.col("path")).alias("first"),
@@ -64,9 +65,24 @@ def open_rules(rules: DataFrame) -> DataFrame:
             )
         ).alias("end")
     ).select("end.*")
-    height = ends.withColumn("height", F.sum("step").over(Window.orderBy("at")))
-    top = F.last("opened", ignorenulls=True).over(Window.partitionBy("height").orderBy("at"))
-    return height.select("at", F.when(F.col("height") > 0, top).alias("top"))
+    placed = ends.repartitionByRange(shuffle_width(rules.sparkSession), "at")
+    placed = stored(placed.withColumn("part", F.spark_partition_id()), "url-rule-ends")
+
+    earlier = (Window.unboundedPreceding, -1)
+    rises = placed.groupBy("part").agg(F.sum("step").alias("rise"))
+    below = F.coalesce(F.sum("rise").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0))
+    climb = F.sum("step").over(Window.partitionBy("part").orderBy("at"))
+    high = placed.withColumn("climb", climb).join(F.broadcast(rises.select("part", below.alias("below"))), "part")
+    high = high.select("part", "at", "opened", (F.col("below") + F.col("climb")).alias("height"))
+
+    left_open = high.groupBy("part", "height").agg(F.max_by("opened", F.when(F.col("opened").isNotNull(), F.col("at"))).alias("opened"))
+    carried = F.last("opened", ignorenulls=True).over(Window.partitionBy("height").orderBy("part").rowsBetween(*earlier))
+    top = F.last("opened", ignorenulls=True).over(Window.partitionBy("part", "height").orderBy("at"))
+    return (
+        high.withColumn("top", top)
+        .join(left_open.select("part", "height", carried.alias("carried")), ["part", "height"])
+        .select("at", F.when(F.col("height") > 0, F.coalesce("top", "carried")).alias("top"))
+    )
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", key: str = "page_id", default: str = "allow") -> DataFrame:

@@ -2,8 +2,9 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from strata.llm.url_rules import judge_urls
+from strata.llm.url_rules import judge_urls, open_rules
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"), ("a.com", "/fr/x", "block")]
 
@@ -41,6 +42,19 @@ def test_any_urls(spark, urls):
     check(spark, urls)
 
 
+def test_many_rules_are_shared_among_tasks(spark):
+    nested = [("com", "/" + "a" * n, "block" if n % 2 else "allow") for n in range(12)]
+    rules = nested + [(f"h{n}.com", "/", "block") for n in range(300)] + [("com", f"/a/{n}", "allow") for n in range(100)]
+    check(spark, [f"http://{h}/{p}" for h in ("com", "x.com", "h7.com", "h299.com", "org") for p in ("", "a", "aaaab", "a" * 20, "a/7", "a/99x", "b")], rules)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        flat = spark.createDataFrame([(f"h{n}.com", "/", "block") for n in range(1000)], "host string, path string, verdict string")
+        shares = [r["count"] for r in open_rules(flat).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(shares) == 2000 and max(shares) < 1000
+
+
 def test_no_pages_or_no_rules(spark):
     check(spark, [])
     check(spark, ["http://a.org/"], [])
