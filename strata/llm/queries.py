@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, packing, pii, quality, repeats, simhash, token_files, url_rules, winnowing
+from strata.llm import bpe, exact_dedup, packing, pii, quality, repeats, simhash, token_files, url_rules, warc, winnowing
 from strata.llm.tokens import vocabulary_file
 from strata.workspace import fresh_dir
 
@@ -120,3 +120,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         _listed(F.array_sort(ranked)).alias("spans"),
         F.size("added").cast("long").alias("n_added"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and describe each record as read from them."""
+    path = fresh_dir(spark, "web-archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
