@@ -27,7 +27,7 @@ from strata.workspace import stored
 # Marks of frames that decoders skip: that of a dictionary, and a whole empty frame as text.
 DICTIONARY_MARK = (0x184D2A5D).to_bytes(4, "little")
 LINE_END = "P*M\x18\0\0\0\0"
-# The dictionary is learned from so many records at most, whose payloads have at most so many bytes.
+# The dictionary is learned from about so many records, whose payloads have at most so many bytes.
 SAMPLE_RECORDS, SAMPLE_BYTES = 2000, 32_768
 DICTIONARY_BYTES = 65_536
 # Records that a task compresses or unpacks at a time.
@@ -138,16 +138,14 @@ def write_archives(
     rows = pages.select(
         F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).cast("binary").alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
-    # Stored, so that its size is known when it meets the payloads: a small table spares them the shuffle.
-    rows = rows.join(stored(_revisits(rows, smallest), "revisits"), ["id", "sha1"], "left")
 
     def records(batch: pd.DataFrame) -> list[bytes]:
         columns = (batch[c].astype(object).where(batch[c].notna(), None) for c in ("id", "url", "payload", "sha1", "first"))
         return [record(None if i is None else int(i), u, p, s, None if f is None else int(f), date) for i, u, p, s, f in zip(*columns)]
 
-    typical = pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.col(payload).cast("binary").alias("payload"))
-    typical = typical.filter(F.octet_length("payload").between(1, SAMPLE_BYTES)).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_RECORDS)
-    sample = typical.withColumns({"sha1": F.sha1("payload"), "first": F.lit(None).cast("long")}).toPandas()
+    share = min(1.0, SAMPLE_RECORDS / max(pages.count(), 1))
+    typical = rows.sample(share, seed=1).filter(F.octet_length("payload").between(1, SAMPLE_BYTES))
+    sample = typical.withColumn("first", F.lit(None).cast("long")).toPandas()
     shared = spark.sparkContext.broadcast(learn_dictionary(records(sample)))
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,6 +159,8 @@ def write_archives(
                     yield pd.DataFrame({"frame": [DICTIONARY_MARK + len(packed).to_bytes(4, "little") + packed]})
                 yield pd.DataFrame({"frame": [framer.frame(r) for r in records(batch.iloc[at : at + TOGETHER])]})
 
+    # Stored, so that its size is known when it meets the payloads: a small table spares them the shuffle.
+    rows = rows.join(stored(_revisits(rows, smallest), "revisits"), ["id", "sha1"], "left")
     frames = rows.select("id", "url", "payload", "sha1", "first").mapInPandas(compress, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", LINE_END).text(path)
 
