@@ -12,14 +12,15 @@ catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions import safe_ratio
 from strata.operators import clean, ml, quality, window
 from strata.operators.join import attach_to_small
-from strata.sources import csv_scan_typed, gold_write, newest_version, read_table, write_version
+from strata.sources import csv_scan_typed, gold_write, newest_parts, newest_version, read_table, write_version
 from strata.specs import MOVIES, RATINGS
-from strata.workspace import fresh_dir, materialize
+from strata.workspace import fresh_dir, materialize, stored
 
 NO_GENRE = "(no genres listed)"
 MIN_VOTES_TOP = 50
@@ -79,6 +80,55 @@ def store_merged(batch: DataFrame, store: str) -> str:
     return write_version(merge_latest(current, batch), store)
 
 
+def with_periods(ratings: DataFrame) -> DataFrame:
+    """Every rating with the period in which it held: ``userId, movieId, rating, valid_from, valid_to``.
+
+    A rating holds until the same user's next one of the same film.  Of several
+    in one second the highest counts.
+    """
+    per_time = ratings.groupBy("userId", "movieId", F.col("timestamp").alias("valid_from")).agg(F.max("rating").alias("rating"))
+    following = F.lead("valid_from").over(Window.partitionBy("userId", "movieId").orderBy("valid_from"))
+    return per_time.select("userId", "movieId", "rating", "valid_from", following.alias("valid_to"))
+
+
+HISTORY_BUCKETS = 16
+HISTORY_SCHEMA = "userId long, movieId long, rating double, valid_from long, valid_to long"
+
+
+def add_to_history(batch: DataFrame, store: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Bring the stored rating history up to date with a batch of ratings, late ones included.
+
+    The history is kept in buckets of users.  Only buckets with users of the
+    batch are written anew, each as a next version, so the rest of the history is
+    not touched.  Readers see a bucket's old version until the new one is
+    complete.  Adding a batch again, or batches in another order, changes nothing.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64("userId"), F.lit(buckets)).cast("string").alias("bucket")
+    rows = stored(batch.select("userId", "movieId", "rating", "timestamp"), "rating-batch")
+    touched = {row.bucket for row in rows.select(bucket).distinct().collect()}  # no more than the buckets
+    parts = [path for name, path in newest_parts(spark, store, "bucket").items() if name in touched]
+    if parts:
+        known = spark.read.schema(HISTORY_SCHEMA).parquet(*parts)
+        rows = rows.unionByName(known.select("userId", "movieId", "rating", F.col("valid_from").alias("timestamp")))
+    write_version(with_periods(rows).select("*", bucket), store, "bucket")
+
+
+def history(spark: SparkSession, store: str) -> DataFrame:
+    """The stored rating history; a store must have had a batch."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(*newest_parts(spark, store, "bucket").values())
+
+
+def rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rating with the period in which it held: newer ratings stored first, older ones added late, then read back."""
+    ratings = load_ratings(spark, source_dir)
+    store = fresh_dir(spark, "rating-history")
+    late = F.pmod(F.xxhash64("userId", "movieId", "timestamp"), F.lit(3)) == 0
+    for batch in (ratings.where(~late), ratings.where(late)):
+        add_to_history(batch, store)
+    return history(spark, store)
+
+
 def ratings_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest rating per user and film: older ratings stored first, newer ones merged in, then read back."""
     ratings = load_ratings(spark, source_dir)
@@ -166,6 +216,93 @@ def utc_month(seconds: str) -> F.Column:
     return F.date_format(F.date_from_unix_date(F.floor(F.col(seconds) / 86400).cast("int")), "yyyy-MM")
 
 
+def against_earlier_mean(ratings: DataFrame) -> DataFrame:
+    """Each distinct rating beside the mean of what its user had rated before that second.
+
+    Sums are carried from day to day, so a user's ratings are never gathered in one task.
+    """
+    rows = clean.drop_exact_duplicates(ratings.select("userId", "movieId", "rating", "timestamp")).withColumn("one", F.lit(1))
+    day = {"day": F.floor(F.col("timestamp") / 86400)}
+    found = window.totals_by_slice(
+        rows, ["userId"], "timestamp", day, {"n_before": "one", "sum_before": "rating"}, earlier_only=True
+    )
+    mean = safe_ratio("sum_before", "n_before")
+    return found.select(
+        "userId", "movieId", "rating", "timestamp", "n_before", mean.alias("mean_before"), (F.col("rating") - mean).alias("deviation")
+    )
+
+
+def rating_against_user_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each rating lies from the mean of the user's earlier ratings."""
+    return against_earlier_mean(load_ratings(spark, source_dir))
+
+
+SESSION_PAUSE_S = 86_400
+
+
+def sessions(ratings: DataFrame, pause_s: int = SESSION_PAUSE_S) -> DataFrame:
+    """Each user's ratings in sessions, which a pause of more than ``pause_s`` seconds ends.
+
+    Takes a table or a stream.  On a stream in complete mode a late rating
+    extends a session or joins two, so the result equals that over the whole
+    table.  A session's ratings are kept as a set: repeated rows count once.
+    """
+    # Times are whole seconds; half a second more lets a pause of exactly this length join.
+    window_of = F.session_window(F.timestamp_seconds("timestamp"), f"{pause_s} seconds 500 milliseconds")
+    held = ratings.groupBy("userId", window_of.alias("window")).agg(F.collect_set(F.struct("movieId", "rating", "timestamp")).alias("rows"))
+    times = F.col("rows.timestamp")
+    total = F.aggregate("rows.rating", F.lit(0.0), lambda total, rating: total + rating)
+    return held.select(
+        "userId",
+        F.array_min(times).alias("session_start"),
+        F.array_max(times).alias("session_end"),
+        F.size(F.array_distinct("rows.movieId")).cast("long").alias("n_movies"),
+        (total / F.size("rows")).alias("mean_rating"),
+    )
+
+
+# A film's signature has one least hash per value; films that agree in both values of a band are compared.
+BANDS, BAND_ROWS = 40, 2
+
+
+def similar_audiences(ratings: DataFrame, least_audience: int = 20, least_similarity: float = 0.3) -> DataFrame:
+    """Pairs of films rated by largely the same users: ``movie_a, movie_b, n_common, similarity``.
+
+    Similarity is the number of common users over that of all users of either
+    film.  Candidates agree in a band of their MinHash signatures; a pair at the
+    least similarity is one with a chance of 1 - (1 - 0.3 ** 2) ** 40, or 98 %.
+    Common users are then counted exactly, from the side of the smaller audience.
+    """
+    audience = stored(ratings.select("movieId", "userId").distinct(), "audiences")
+    least = [F.min(F.xxhash64(F.lit(seed), "userId")).alias(f"h{seed}") for seed in range(BANDS * BAND_ROWS)]
+    signed = audience.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), *least).where(F.col("n") >= least_audience)
+    bands = [F.xxhash64(F.lit(at), *[f"h{at * BAND_ROWS + row}" for row in range(BAND_ROWS)]) for at in range(BANDS)]
+    banded = stored(signed.select("movieId", "n", F.explode(F.array(*bands)).alias("band")), "audience-bands")
+    one, two = (banded.select(F.struct("n", "movieId").alias(name), "band") for name in ("small", "large"))
+    # Audiences of too different sizes cannot be similar enough.
+    met = one.join(two, "band").where((F.col("small") < F.col("large")) & (F.col("small.n") >= least_similarity * F.col("large.n")))
+    pairs = met.select("small", "large").distinct()
+    common = (
+        pairs.join(audience.withColumnRenamed("movieId", "m"), F.col("small.movieId") == F.col("m"))
+        .select("small", "large", "userId")
+        .join(audience.withColumnRenamed("userId", "u"), (F.col("large.movieId") == F.col("movieId")) & (F.col("userId") == F.col("u")))
+        .groupBy("small", "large")
+        .agg(F.count(F.lit(1)).alias("n_common"))
+    )
+    similarity = F.col("n_common") / (F.col("small.n") + F.col("large.n") - F.col("n_common"))
+    return common.select(
+        F.least("small.movieId", "large.movieId").alias("movie_a"),
+        F.greatest("small.movieId", "large.movieId").alias("movie_b"),
+        "n_common",
+        similarity.alias("similarity"),
+    ).where(F.col("similarity") >= least_similarity)
+
+
+def films_with_similar_audiences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of films that were rated by largely the same users."""
+    return similar_audiences(load_ratings(spark, source_dir))
+
+
 def ratings_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean rating per month with the change from the month before."""
     rows = clean.drop_exact_duplicates(load_ratings(spark, source_dir))

@@ -266,6 +266,33 @@ def fare_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("PULocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "q1", "q3")
 
 
+def most_at_once(rides: DataFrame) -> DataFrame:
+    """The most rides of each pickup zone under way at one moment, and when that was first reached.
+
+    A ride adds one at its pickup and takes one away at its drop-off.  The sums
+    of each zone's changes are swept in order of time, hour by hour, so neither
+    a busy zone nor a ride of several days has to be held in one task.
+    """
+    changes = rides.select(
+        "PULocationID",
+        F.explode(
+            F.array(
+                F.struct(F.col("tpep_pickup_datetime").alias("moment"), F.lit(1).alias("change")),
+                F.struct(F.col("tpep_dropoff_datetime").alias("moment"), F.lit(-1).alias("change")),
+            )
+        ).alias("event"),
+    ).groupBy("PULocationID", "event.moment").agg(F.sum("event.change").alias("change"))
+    hours = {"day": F.to_date("moment"), "hour": F.hour("moment")}
+    under_way = window.totals_by_slice(changes, ["PULocationID"], "moment", hours, {"rides": "change"})
+    peaks = under_way.groupBy("PULocationID", "rides").agg(F.min("moment").alias("first"))
+    return peaks.groupBy("PULocationID").agg(F.max("rides").alias("peak_rides"), F.max_by("first", "rides").alias("peak_start"))
+
+
+def peak_rides_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The greatest number of valid distinct rides from each zone under way at once."""
+    return most_at_once(clean_trips(load_trips(spark, source_dir)))
+
+
 def trips_per_vendor_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid distinct rides and exact takings per meter vendor and pickup month."""
     rides = clean_trips(load_trips(spark, source_dir))

@@ -9,12 +9,14 @@ from strata.sources.files import (
     silver_scan_pruned,
 )
 from strata.sources.sinks import gold_write, parquet_write_partitioned, upsert_by_key
-from strata.sources.versions import newest_version, write_version
+from strata.sources.versions import VersionWriter, newest_parts, newest_version, write_version
 
 __all__ = [
+    "VersionWriter",
     "csv_scan_typed",
     "dataset_load",
     "gold_write",
+    "newest_parts",
     "newest_version",
     "parquet_scan_layouts",
     "parquet_scan_multi",

@@ -4,7 +4,10 @@ Each write goes to a folder of its own, which counts once Spark has marked it
 complete.  Readers take the newest complete version, so they never see a table
 half written, and a writer that dies leaves the last good version in place.
 Versions are written by one job at a time.  Older ones stay, since readers may
-still be at them; delete them when no reader is left.
+still be at them; a :class:`VersionWriter`, which writes many, removes its own.
+
+A table can also be replaced part by part: a version then holds only the parts
+that changed, and readers take the newest version of each part.
 """
 
 from __future__ import annotations
@@ -12,11 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's path class, the path, and the file system it lies in."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(path)
+    return new_path, folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
     """The number of each version in the folder, and whether it is complete."""
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    folder = new_path(store)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    new_path, folder, files = _folder(spark, store)
     if not files.exists(folder):
         return {}
     paths = [status.getPath() for status in files.listStatus(folder)]
@@ -27,14 +35,42 @@ def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
     }
 
 
-def write_version(df: DataFrame, store: str) -> str:
-    """Write ``df`` as the next version of the table in ``store`` and return its path."""
+def write_version(df: DataFrame, store: str, by: str | None = None) -> str:
+    """Write ``df`` as the next version of the table in ``store`` and return its path.
+
+    With ``by``, a version has a folder for each value of that column.
+    """
     path = f"{store}/version={max(_versions(df.sparkSession, store), default=0) + 1}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+    writer.mode("errorifexists").parquet(path)
     return path
 
 
+class VersionWriter:
+    """Writes one version after another and removes those of its own that are ``keep`` or more versions old."""
+
+    def __init__(self, store: str, keep: int = 5) -> None:
+        self.store, self.keep, self.written = store, keep, []
+
+    def write(self, df: DataFrame) -> None:
+        self.written.append(write_version(df, self.store))
+        while len(self.written) > self.keep:
+            _, folder, files = _folder(df.sparkSession, self.written.pop(0))
+            files.delete(folder, True)
+
+
 def newest_version(spark: SparkSession, store: str) -> str | None:
     """Path of the newest complete version, or None if there is none yet."""
     complete = [number for number, done in _versions(spark, store).items() if done]
     return f"{store}/version={max(complete)}" if complete else None
+
+
+def newest_parts(spark: SparkSession, store: str, by: str) -> dict[str, str]:
+    """For each value of ``by``, the path of the newest complete version of its part."""
+    newest = {}
+    for number, done in sorted(_versions(spark, store).items()):
+        if done:
+            _, folder, files = _folder(spark, f"{store}/version={number}")
+            names = [status.getPath().getName() for status in files.listStatus(folder)]
+            newest |= {n.removeprefix(f"{by}="): f"{store}/version={number}/{n}" for n in names if n.startswith(f"{by}=")}
+    return newest

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions import date_from_parts, exact_money
-from strata.sources import write_version
+from strata.sources import VersionWriter
 
 
 def keep_current(
@@ -33,6 +33,7 @@ def keep_current(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     every: str | None = None,
+    keep: int = 5,
 ) -> StreamingQuery | None:
     """Process every file not yet seen under ``source_dir`` and replace the result table in ``store``.
 
@@ -40,12 +41,15 @@ def keep_current(
     (``availableNow``) and returns, so it can be scheduled repeatedly.  With
     ``every`` (such as ``"1 minute"``), it keeps running as a service that
     checks for new files at that interval, and the running query is returned.
+    Of the results that it writes, the newest ``keep`` stay.
     """
     stream = spark.readStream.schema(schema).format(fmt).options(**(options or {})).load(source_dir)
     result = aggregate(stream)
 
+    versions = VersionWriter(store, keep)
+
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, store)
+        versions.write(batch)
 
     writer = (
         result.writeStream.outputMode("complete")
