@@ -31,15 +31,32 @@ CHUNK, OVERLAP = 32_768, 1024
 # Texts whose ids and bytes a task holds at a time.
 TOGETHER = 500
 _SPLIT = regex.compile(PATTERN)
+# The library's splitter needs more stack the longer a run of white space is; longer runs than this are split here.
+_LONG_BLANKS = regex.compile(r"\p{White_Space}{10000,}+")
 # A pre-token is settled if so many characters follow it: no alternative looks further.
 _AHEAD = 3
 
 
-@lru_cache(maxsize=2)
-def load_encoding(ranks: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(ranks: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+
+
+def encode_piece(ranks: str, piece: str) -> list[int]:
+    """Token ids of a text, whatever runs of white space it has.
+
+    By the pattern a run is one pre-token, without its last character if more
+    text follows: that character belongs to what comes next.
+    """
+    encoding, ids, begun = load_encoding(ranks), [], 0
+    for run in _LONG_BLANKS.finditer(piece):
+        end = run.end() - (run.end() < len(piece))
+        ids += encoding.encode_ordinary(piece[begun : run.start()])
+        ids += load_encoding(ranks, "(?s:.+)").encode_ordinary(piece[run.start() : end])
+        begun = end
+    return ids + encoding.encode_ordinary(piece[begun:])
 
 
 def boundaries(chunk: str, first: int, last: int) -> list[int]:
@@ -90,9 +107,8 @@ def encode_documents(
     result = f"id {kind}, ids array<int>, decoded binary"
 
     def encoded(name: object, pieces: list[str]) -> dict:
-        encoding = load_encoding(shared.value)
-        ids = [encoding.encode_ordinary(piece) for piece in pieces]
-        decoded = b"".join(map(encoding.decode_bytes, ids))
+        ids = [encode_piece(shared.value, piece) for piece in pieces]
+        decoded = b"".join(map(load_encoding(shared.value).decode_bytes, ids))
         return {"id": name, "ids": np.concatenate([np.array(part, np.int32) for part in ids]), "decoded": decoded}
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,8 +2,10 @@
 
 A byte-level BPE never merges across the start of a run of blanks, so a text
 can be cut there and each unit, blanks and the word after them, be encoded on
-its own.  Units recur, so each worker encodes a unit once and looks it up from
-then on, up to a fixed number of units; those met first are the frequent ones.
+its own.  Plain text is cut further, into the vocabulary's own pre-tokens, so
+that a word and the same word before a comma are one.  Pieces recur: each worker
+encodes a piece once and looks it up from then on, up to a fixed number of
+pieces; those met first are the frequent ones.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ _UNITS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # Any other white space may join a run of blanks, which must then not be cut.
 _RARE_BLANKS = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _KEPT_UNITS, _KEPT_LENGTH = 600_000, 64
-# A blank at most, then Latin letters and visible ASCII: such units are split here as the vocabulary's own splitter does.
-_PLAIN = re.compile(r"[ \n]?[!-~À-ÖØ-öø-ɏ]+")
-_PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^ \nA-Za-zÀ-ÖØ-öø-ɏ0-9]+|[ \n]")
+# Blanks, Latin letters and visible ASCII: such texts are split here as the vocabulary's own splitter does.
+_PLAIN = re.compile(r"[ \t\n\r!-~À-ÖØ-öø-ɏ]*")
+_PRE_TOKENS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\s0-9A-Za-zÀ-ÖØ-öø-ɏ]+|\s+(?!\S)|\s+"
+)
 # Vocabulary files write a byte as its Latin-1 character if that is visible, and the others as characters from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTES = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
@@ -56,10 +60,7 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        parts = _PLAIN_PARTS.findall(unit) if _PLAIN.fullmatch(unit) else ()
-        if len(parts) > 1:
-            ids = b"".join([self[part] for part in parts])
-        elif parts:
+        if _PLAIN.fullmatch(unit):
             written = unit.encode().decode("latin-1").translate(_BYTES)
             found = [token.id for token in self.merge(written)]
             ids = struct.pack(f"<{len(found)}I", *found)
@@ -73,9 +74,15 @@ class Encoder(dict):
         """Token ids as little-endian unsigned 32-bit integers; none for an empty or null text."""
         if not text:
             return b""
+        if _PLAIN.fullmatch(text):
+            return self._joined(_PRE_TOKENS.findall(text))
         if _RARE_BLANKS.search(text):
             return self._encode(text)
-        return b"".join([self[unit] for unit in _UNITS.findall(text)])
+        # A plain unit may be several pre-tokens; the others are left to the library.
+        return b"".join([self._joined(_PRE_TOKENS.findall(u)) if _PLAIN.fullmatch(u) else self[u] for u in _UNITS.findall(text)])
+
+    def _joined(self, parts: list[str]) -> bytes:
+        return b"".join([self[part] for part in parts])
 
 
 @lru_cache(maxsize=2)

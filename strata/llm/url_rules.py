@@ -7,8 +7,8 @@ of prefixes either nest or lie apart.  A sweep over the sorted interval ends
 keeps a stack of the rules that are open; the addresses are sorted among those
 ends, and each takes the rule on top of the stack at its place.
 
-An address is looked up once for itself and once for each parent domain, since
-a rule of a parent domain fits it too; the longest rule found wins.
+An address is looked up once for each domain above it that a rule could name,
+since a rule of a parent domain fits it too; the longest rule found wins.
 """
 
 from __future__ import annotations
@@ -95,10 +95,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", key: str =
     host, path = url_parts(F.col(url))
     rows = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "url-parts")
-    labels = _labels(F.col("host"))
+    # No rule looks at more labels of a host, or more of a path, than the longest one has.
+    depth, reach = rules.agg(F.max(F.size(_labels(F.col("host")))), F.max(F.length("path"))).first()
+    labels = F.slice(_labels(F.col("host")), 1, max(depth or 0, 1))
+    start = F.substring("path", 1, reach or 0)
     asked = rows.select(
         "row",
-        F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: _key(F.slice(labels, 1, n), F.col("path")))).alias("at"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: _key(F.slice(labels, 1, n), start))).alias("at"),
     )
     ends = stored(open_rules(rules), "url-rules")
     events = ends.select("at", F.lit(-1).cast("long").alias("row"), F.struct("top").alias("mark")).unionByName(

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from strata.llm.bpe import PATTERN, encode_documents
+from strata.llm.bpe import PATTERN, encode_documents, encode_piece, load_encoding
 from strata.llm.packing import pack, pack_documents
 from strata.llm.token_files import decode_block, encode_block, read_tokens, write_tokens
 from strata.llm.tokens import Encoder, vocabulary_file
@@ -81,6 +81,18 @@ def test_long_texts_encode_as_whole_ones(spark):
             assert bytes(got[i]["decoded"]) == (text or "").encode()
 
 
+def test_runs_of_white_space_of_any_length(spark):
+    with open(RANKS, encoding="utf-8") as f:
+        ranks = f.read()
+    whole = load_encoding(ranks)
+    for text in (" " * 20_000, " " * 20_000 + "a", "a" + "\n" * 15_000 + "b c", "x" + " \t" * 9000 + " ,", "é" + "\u3000" * 12_000 + "é"):
+        assert encode_piece(ranks, text) == whole.encode_ordinary(text), text[:3]
+    runs = [" " * 3_000_000, "a" + "\n" * 2_000_000 + "b", " \n\t" * 700_000 + "c"]
+    docs = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["decoded"]) for r in encode_documents(docs, RANKS).collect()}
+    assert found == {i: run.encode() for i, run in enumerate(runs)}
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1, max_size=200))
 def test_blocks_round_trip(ids):
     assert decode_block(b"xx" + encode_block(np.array(ids, np.uint32)), 2).tolist() == ids

@@ -55,6 +55,10 @@ def test_many_rules_are_shared_among_tasks(spark):
     assert sum(shares) == 2000 and max(shares) < 1000
 
 
+def test_hosts_and_paths_far_longer_than_any_rule(spark):
+    check(spark, [f"http://{'a.' * 40_000}example.org/es/{'b/' * 40_000}", f"http://{'a.' * 40_000}com/fr/"])
+
+
 def test_no_pages_or_no_rules(spark):
     check(spark, [])
     check(spark, ["http://a.org/"], [])
