@@ -8,17 +8,21 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.workspace import stored
+
 
 def fit_least_squares(
     df: DataFrame,
@@ -66,6 +70,8 @@ def fit_least_squares(
 
 # Items scored at a time, and users they are scored for.
 ITEM_BLOCK, USER_BLOCK = 256, 256
+# Items whose factors are sent to every task at a time, about 44 bytes each.
+SHARED_ITEMS = 1_000_000
 
 
 def als_model(user: str, item: str, rating: str, blocks: int, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> ALS:
@@ -138,32 +144,60 @@ class Catalogue:
         return row, rank, item, score
 
 
-def als_recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10) -> DataFrame:
+def als_recommend(ratings: DataFrame, user: str, item: str, rating: str, k: int = 10, shared_items: int = SHARED_ITEMS) -> DataFrame:
     """Top ``k`` new items per user from a seeded ALS factorisation: user, rank, item, score.
 
     Every item that the user has not rated can be recommended; only a user with
     fewer than ``k`` such items gets fewer.  The result equals that of scoring
     all pairs, but items are taken by falling length of their factors and a
-    user's search ends when the rest cannot reach their top ``k``.  The item
-    factors are sent to every task.
+    user's search ends when the rest cannot reach their top ``k``.
     """
-    spark = ratings.sparkSession
-    blocks = spark.sparkContext.defaultParallelism
+    blocks = ratings.sparkSession.sparkContext.defaultParallelism
     model = als_model(user, item, rating, blocks).fit(ratings.select(user, item, rating))
-    items = model.itemFactors.toArrow()
-    factors = items["features"].combine_chunks().flatten().to_numpy().reshape(len(items), -1)
-    shared = spark.sparkContext.broadcast(Catalogue(items["id"].to_numpy(), factors))
+    rated = ratings.groupBy(F.col(user).cast("int").alias("id")).agg(F.collect_set(F.col(item).cast("int")).alias("rated"))
+    found = best_items(model.userFactors.join(rated, "id"), model.itemFactors, k, shared_items)
+    return found.toDF(user, "rank", item, "predicted_rating")
+
 
+def best_items(users: DataFrame, items: DataFrame, k: int, shared_items: int = SHARED_ITEMS) -> DataFrame:
+    """The ``k`` items with the best scores for each user: ``user, rank, item, score``.
+
+    ``items`` has ``id, features``, and ``users`` also the ``rated`` items to leave
+    out.  Item factors are sent to every task; of more than ``shared_items``, one
+    part after another is sent and searched, and each user's best of all parts stay.
+    """
+    spark = users.sparkSession
+    parts = max(1, -(-items.count() // shared_items))
+    if parts > 1:
+        users = stored(users, "user-factors")  # read for every part
+    results = []
+    for part in range(parts):
+        some = items.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
+        if not len(some):
+            continue
+        factors = some["features"].combine_chunks().flatten().to_numpy().reshape(len(some), -1)
+        shared = spark.sparkContext.broadcast(Catalogue(some["id"].to_numpy(), factors))
+        best = users.mapInPandas(_searcher(shared, k), "user int, rank int, item int, score double")
+        if parts > 1:
+            best = stored(best, "best-items")
+            shared.destroy()
+        results.append(best)
+    if len(results) == 1:
+        return results[0]
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), "item")
+    ranked = reduce(DataFrame.unionByName, results).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k)
+
+
+def _searcher(shared: Broadcast, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), USER_BLOCK):
                 some = rows.iloc[at : at + USER_BLOCK]
                 row, rank, found, score = shared.value.best(np.stack(some["features"]), list(some["rated"]), k)
-                yield pd.DataFrame({user: some["id"].to_numpy()[row], "rank": rank, item: found, "predicted_rating": score})
+                yield pd.DataFrame({"user": some["id"].to_numpy()[row], "rank": rank, "item": found, "score": score})
 
-    rated = ratings.groupBy(F.col(user).cast("int").alias("id")).agg(F.collect_set(F.col(item).cast("int")).alias("rated"))
-    schema = f"{user} int, rank int, {item} int, predicted_rating double"
-    return model.userFactors.join(rated, "id").mapInPandas(search, schema)
+    return search
 
 
 def als_predict_holdout(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:

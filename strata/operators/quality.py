@@ -6,8 +6,8 @@ before the shuffle) and returns a small DataFrame; only file headers are collect
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,39 +155,38 @@ def partition_reconcile(source: DataFrame, written: DataFrame, by: str) -> DataF
     )
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file that ``path`` names: ``file, line``; empty files have none.
+
+    All files are read in one job, each up to the end of its first split.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),  # ascends within a split
+        F.col("value").alias("line"),
+    )
+    return lines.where("start = 0").groupBy("file").agg(F.min_by("line", "place").alias("line"))
+
+
 def header_conformance(
     spark: SparkSession, files: Mapping[str, str], declared: Mapping[str, Sequence[str]], sep: str = ";"
 ) -> DataFrame:
     """Compare each file's header with the declared column names, position by position.
 
-    A path may name one file or a folder of them.  Of each file only the first
-    line is asked for, so the work does not grow with the files' length.
+    A path may name one file or a folder of them.  However many files there are,
+    their headers are read and compared in one distributed job.
     """
-    frames = []
-    for name, path in files.items():
-        firsts = [spark.read.text(file).first() for file in map(unquote, spark.read.text(path).inputFiles())]
-        names = [first["value"].rstrip("\r").split(sep) for first in firsts if first]
-        header = spark.createDataFrame(
-            [(name, i + 1, c) for columns in names for i, c in enumerate(columns)],
-            "table_name string, position int, header_name string",
-        )
-        want = spark.createDataFrame(
-            [(name, i + 1, c) for i, c in enumerate(declared[name])],
-            "table_name string, position int, declared_name string",
-        )
-        joined = want.join(header, ["table_name", "position"], "full_outer")
-        frames.append(
-            joined.select(
-                "table_name",
-                F.col("position").cast("int").alias("position"),
-                "declared_name",
-                "header_name",
-                F.coalesce(
-                    F.trim("declared_name") == F.trim("header_name"), F.lit(False)
-                ).alias("matches"),
-            )
-        )
-    return union_all(frames)
+    headers = union_all([first_lines(spark, path).withColumn("table_name", F.lit(name)) for name, path in files.items()])
+    names = F.split(F.rtrim("line", F.lit("\r")), re.escape(sep))
+    found = headers.select("table_name", F.posexplode(names).alias("at", "header_name"))
+    wanted = spark.createDataFrame(
+        [(name, at + 1, column) for name in files for at, column in enumerate(declared[name])],
+        "table_name string, position int, declared_name string",
+    )
+    joined = wanted.join(found.withColumn("position", F.col("at") + 1), ["table_name", "position"], "full_outer")
+    matches = F.coalesce(F.trim("declared_name") == F.trim("header_name"), F.lit(False))
+    return joined.select("table_name", "position", "declared_name", "header_name", matches.alias("matches"))
 
 
 def encoding_audit(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions import safe_ratio
 from strata.operators import clean, ml, quality, window
 from strata.operators.join import attach_to_small
-from strata.sources import csv_scan_typed, gold_write, newest_parts, newest_version, read_table, write_version
+from strata.sources import csv_scan_typed, gold_write, newest_parts, newest_version, read_table, write_update, write_version
 from strata.specs import MOVIES, RATINGS
 from strata.workspace import fresh_dir, materialize, stored
 
@@ -111,7 +111,7 @@ def add_to_history(batch: DataFrame, store: str, buckets: int = HISTORY_BUCKETS)
     if parts:
         known = spark.read.schema(HISTORY_SCHEMA).parquet(*parts)
         rows = rows.unionByName(known.select("userId", "movieId", "rating", F.col("valid_from").alias("timestamp")))
-    write_version(with_periods(rows).select("*", bucket), store, "bucket")
+    write_update(with_periods(rows).select("*", bucket), store, "bucket")
 
 
 def history(spark: SparkSession, store: str) -> DataFrame:

@@ -15,7 +15,7 @@ from strata.functions import safe_ratio
 from strata.operators import aggregate, clean, sketch, window
 from strata.sources import csv_scan_typed, gold_write, parquet_write_partitioned, read_table
 from strata.specs import MUTATIONS
-from strata.workspace import fresh_dir
+from strata.workspace import fresh_dir, stored
 
 DWELLING_TYPES = ("Maison", "Appartement")
 MIN_PRICE = 1.0
@@ -73,9 +73,10 @@ def commune_prices(dwelling_rows: DataFrame) -> DataFrame:
     """Per commune: its smallest name, rows, mean and exact median price per square metre.
 
     The median is found without gathering a commune's prices in one place
-    (see :func:`strata.operators.sketch.exact_percentiles_per_group`).
+    (see :func:`strata.operators.sketch.exact_percentiles_per_group`), which
+    reads the rows twice; they are stored so that copies are removed once.
     """
-    rows = with_price_per_m2(dwelling_rows).select("code_commune", "nom_commune", "prix_m2")
+    rows = stored(with_price_per_m2(dwelling_rows).select("code_commune", "nom_commune", "prix_m2"), "commune-prices")
     return sketch.exact_percentiles_per_group(
         rows,
         "code_commune",
@@ -83,7 +84,8 @@ def commune_prices(dwelling_rows: DataFrame) -> DataFrame:
         [0.5],
         ["median_prix_m2"],
         extra=[
-            F.min("nom_commune").alias("nom_commune"),
+            # A set of names groups by hash, where the smallest text would need a sort.
+            F.array_min(F.collect_set("nom_commune")).alias("nom_commune"),
             F.count(F.lit(1)).alias("n_rows"),
             F.avg("prix_m2").alias("mean_prix_m2"),
         ],

@@ -12,11 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions import band, duration_minutes, exact_money, month_text, safe_ratio, weekday_label
 from strata.operators import aggregate, clean, ml, sketch, window
 from strata.operators.join import attach_to_small, broadcast_lookup
-from strata.sources import gold_write, parquet_scan_layouts, parquet_scan_multi, parquet_write_partitioned, read_table
+from strata.sources import (
+    gold_write,
+    newest_parts,
+    parquet_scan_layouts,
+    parquet_scan_multi,
+    read_table,
+    write_update,
+    write_version,
+)
 from strata.specs import TRIPS, ZONES
 from strata.workspace import fresh_dir, materialize, stored
 
@@ -138,14 +147,15 @@ def top_zone_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return busiest_routes(rides, load_zones(spark, source_dir))
 
 
-def weekday_hour_revenue(rides: DataFrame) -> DataFrame:
-    """Rides and exact takings per weekday and hour of pickup."""
+def weekday_hour_revenue(rides: DataFrame, *by: str) -> DataFrame:
+    """Rides and exact takings per weekday and hour of pickup, and per further columns."""
     slots = rides.select(
+        *by,
         weekday_label("tpep_pickup_datetime").alias("weekday"),
         F.hour("tpep_pickup_datetime").alias("hour"),
         exact_money("total_amount").alias("amount"),
     )
-    return slots.groupBy("weekday", "hour").agg(
+    return slots.groupBy(*by, "weekday", "hour").agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("amount").cast("decimal(18,2)").alias("revenue")
     )
 
@@ -329,17 +339,33 @@ def changed_layout_load(spark: SparkSession, paths: list[str]) -> DataFrame:
     return parquet_scan_layouts(spark, paths, TRIPS.schema)
 
 
-def _silver(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(TRIPS.schema.add("pickup_month", "string")).parquet(f"{out_dir}/silver/trips")
+def _stored_months(spark: SparkSession, store: str, schema: StructType | str) -> DataFrame:
+    """The newest version of every month of a table stored by pickup month."""
+    paths = newest_parts(spark, store, "pickup_month").values()
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _store_gold(trips: DataFrame, kept: DataFrame, zones: DataFrame, out_dir: str) -> None:
-    """Store the three analyses of the rides as delivered (``trips``) and as cleaned (``kept``)."""
-    # Voided rides are no valid rides, but their negative amounts belong in the takings.
-    takings = clean.drop_exact_duplicates(trips.where(in_study_window()))
-    gold_write(weekday_hour_revenue(takings), f"{out_dir}/gold/revenue_by_weekday_hour")
+TAKINGS = "weekday string, hour int, n_trips long, revenue decimal(18,2)"
+
+
+def _takings(trips: DataFrame, *by: str) -> DataFrame:
+    """Takings per weekday and hour of the rides as delivered.
+
+    Voided rides are no valid rides, but their negative amounts belong in the takings.
+    """
+    return weekday_hour_revenue(clean.drop_exact_duplicates(trips.where(in_study_window())), *by)
+
+
+def _store_gold(spark: SparkSession, zones: DataFrame, out_dir: str) -> DataFrame:
+    """Store the three analyses of all stored months; returns the rides."""
+    kept = _stored_months(spark, f"{out_dir}/silver/trips", TRIPS.schema)
+    takings = _stored_months(spark, f"{out_dir}/silver/takings", TAKINGS).groupBy("weekday", "hour").agg(
+        F.sum("n_trips").alias("n_trips"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    )
+    gold_write(takings, f"{out_dir}/gold/revenue_by_weekday_hour")
     gold_write(busiest_routes(kept, zones), f"{out_dir}/gold/top_zone_routes")
     gold_write(zone_tip_ranking(kept, zones), f"{out_dir}/gold/zones_ranked_by_mean_tip")
+    return kept
 
 
 def bronze_to_gold(trips: DataFrame, zones: DataFrame, out_dir: str) -> DataFrame:
@@ -347,26 +373,26 @@ def bronze_to_gold(trips: DataFrame, zones: DataFrame, out_dir: str) -> DataFram
 
     Returns rides and takings per pickup month of the silver table.
     """
-    silver = clean_trips(trips).withColumn("pickup_month", month_text("tpep_pickup_datetime"))
-    parquet_write_partitioned(silver, f"{out_dir}/silver/trips", "pickup_month")
-    kept = _silver(trips.sparkSession, out_dir)
-    _store_gold(trips, kept, zones, out_dir)
-    return monthly_summary(kept)
+    month = month_text("tpep_pickup_datetime").alias("pickup_month")
+    write_version(clean_trips(trips).select("*", month), f"{out_dir}/silver/trips", "pickup_month")
+    write_version(_takings(trips.select("*", month), "pickup_month"), f"{out_dir}/silver/takings", "pickup_month")
+    return monthly_summary(_store_gold(trips.sparkSession, zones, out_dir))
 
 
-def refresh_month(trips: DataFrame, corrected: DataFrame, zones: DataFrame, month: str, out_dir: str) -> DataFrame:
+def refresh_month(corrected: DataFrame, zones: DataFrame, month: str, out_dir: str) -> DataFrame:
     """Replace one month (``YYYY-MM``) of the stored rides and bring the analyses up to date.
 
-    ``trips`` are the rides delivered before, ``corrected`` those of the month.
-    Only that month's folder is written anew.  Returns rides and takings per
-    pickup month before and after; a month absent from either counts as 0.
+    ``corrected`` are the rides delivered for it.  Only that month is cleaned and
+    written; its old version can be read until the new one is complete.  Returns
+    rides and takings per pickup month before and after; a month absent from
+    either counts as 0.
     """
-    spark, picked_up = trips.sparkSession, month_text("tpep_pickup_datetime")
-    before = materialize(monthly_summary(_silver(spark, out_dir)))
-    corrected = corrected.where(picked_up == month)
-    clean_trips(corrected).write.mode("overwrite").parquet(f"{out_dir}/silver/trips/pickup_month={month}")
-    kept = _silver(spark, out_dir)
-    _store_gold(trips.where(picked_up != month).unionByName(corrected), kept, zones, out_dir)
+    spark = corrected.sparkSession
+    before = materialize(monthly_summary(_stored_months(spark, f"{out_dir}/silver/trips", TRIPS.schema)))
+    corrected = corrected.where(month_text("tpep_pickup_datetime") == month)
+    write_update(clean_trips(corrected), f"{out_dir}/silver/trips", "pickup_month", month)
+    write_update(_takings(corrected), f"{out_dir}/silver/takings", "pickup_month", month)
+    kept = _store_gold(spark, zones, out_dir)
     before = before.select("pickup_month", F.col("n_trips").alias("n_trips_before"), F.col("revenue").alias("revenue_before"))
     both = before.join(monthly_summary(kept), "pickup_month", "full_outer")
     counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_trips_before", "n_trips")}

@@ -9,7 +9,7 @@ from strata.sources.files import (
     silver_scan_pruned,
 )
 from strata.sources.sinks import gold_write, parquet_write_partitioned, upsert_by_key
-from strata.sources.versions import VersionWriter, newest_parts, newest_version, write_version
+from strata.sources.versions import VersionWriter, newest_parts, newest_version, write_update, write_version
 
 __all__ = [
     "VersionWriter",
@@ -24,5 +24,6 @@ __all__ = [
     "read_table",
     "silver_scan_pruned",
     "upsert_by_key",
+    "write_update",
     "write_version",
 ]

@@ -35,14 +35,15 @@ def csv_scan_typed(
     No inference pass runs over the data.  A field that does not parse as its
     declared type becomes null (permissive mode); a short line gets nulls
     for its missing fields.  Compression is picked from the file extension.
-    With ``quoted``, fields in quotes may hold line breaks and doubled quotes,
-    and two quotes alone are empty text, not null; such files are not split.
+    An empty field is null, and two quotes alone are empty text.  With
+    ``quoted``, fields in quotes may hold line breaks and doubled quotes; such
+    files are not split.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read
     if quoted:
-        reader = reader.option("multiLine", True).option("escape", '"').option("nullValue", _NO_TEXT)
+        reader = reader.option("multiLine", True).option("escape", '"')
     return (
         reader.schema(schema)
         .option("sep", sep)
@@ -50,6 +51,7 @@ def csv_scan_typed(
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("nullValue", _NO_TEXT)
         .csv(list(paths))
     )
 

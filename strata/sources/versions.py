@@ -6,8 +6,8 @@ half written, and a writer that dies leaves the last good version in place.
 Versions are written by one job at a time.  Older ones stay, since readers may
 still be at them; a :class:`VersionWriter`, which writes many, removes its own.
 
-A table can also be replaced part by part: a version then holds only the parts
-that changed, and readers take the newest version of each part.
+A table can also be stored in parts.  An update then holds only the parts that
+changed, and readers take the newest complete one of each part.
 """
 
 from __future__ import annotations
@@ -22,30 +22,47 @@ def _folder(spark: SparkSession, path: str) -> tuple:
     return new_path, folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
-    """The number of each version in the folder, and whether it is complete."""
+def _written(spark: SparkSession, store: str) -> list[tuple[int, str, bool]]:
+    """Number, folder name and completeness of each version and update in the store, in order."""
     new_path, folder, files = _folder(spark, store)
     if not files.exists(folder):
-        return {}
+        return []
     paths = [status.getPath() for status in files.listStatus(folder)]
-    return {
-        int(path.getName().removeprefix("version=")): files.exists(new_path(path, "_SUCCESS"))
+    return sorted(
+        (int(path.getName().partition("=")[2]), path.getName(), files.exists(new_path(path, "_SUCCESS")))
         for path in paths
-        if path.getName().startswith("version=")
-    }
+        if path.getName().startswith(("version=", "update="))
+    )
 
 
-def write_version(df: DataFrame, store: str, by: str | None = None) -> str:
-    """Write ``df`` as the next version of the table in ``store`` and return its path.
+def _next(spark: SparkSession, store: str) -> int:
+    return max((number for number, _, _ in _written(spark, store)), default=0) + 1
 
-    With ``by``, a version has a folder for each value of that column.
-    """
-    path = f"{store}/version={max(_versions(df.sparkSession, store), default=0) + 1}"
+
+def _write(df: DataFrame, path: str, by: str | None) -> str:
+    # A part with many rows is written by several tasks.
     writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
     writer.mode("errorifexists").parquet(path)
     return path
 
 
+def write_version(df: DataFrame, store: str, by: str | None = None) -> str:
+    """Write ``df`` as the next version of the whole table in ``store`` and return its path.
+
+    With ``by``, the table is stored in parts, one for each value of that column.
+    """
+    return _write(df, f"{store}/version={_next(df.sparkSession, store)}", by)
+
+
+def write_update(df: DataFrame, store: str, by: str, value: str | None = None) -> str:
+    """Write new versions of some parts of a table: of those that ``df`` has rows for.
+
+    With ``value``, ``df`` is that one part, without the column ``by``, and may be empty.
+    """
+    path = f"{store}/update={_next(df.sparkSession, store)}"
+    return _write(df, path, by) if value is None else _write(df, f"{path}/{by}={value}", None)
+
+
 class VersionWriter:
     """Writes one version after another and removes those of its own that are ``keep`` or more versions old."""
 
@@ -61,16 +78,18 @@ class VersionWriter:
 
 def newest_version(spark: SparkSession, store: str) -> str | None:
     """Path of the newest complete version, or None if there is none yet."""
-    complete = [number for number, done in _versions(spark, store).items() if done]
-    return f"{store}/version={max(complete)}" if complete else None
+    complete = [name for _, name, done in _written(spark, store) if done and name.startswith("version=")]
+    return f"{store}/{complete[-1]}" if complete else None
 
 
 def newest_parts(spark: SparkSession, store: str, by: str) -> dict[str, str]:
     """For each value of ``by``, the path of the newest complete version of its part."""
     newest = {}
-    for number, done in sorted(_versions(spark, store).items()):
-        if done:
-            _, folder, files = _folder(spark, f"{store}/version={number}")
-            names = [status.getPath().getName() for status in files.listStatus(folder)]
-            newest |= {n.removeprefix(f"{by}="): f"{store}/version={number}/{n}" for n in names if n.startswith(f"{by}=")}
+    for _, name, done in _written(spark, store):
+        if done and name.startswith("version="):
+            newest = {}
+        new_path, folder, files = _folder(spark, f"{store}/{name}")
+        for path in (status.getPath() for status in files.listStatus(folder)):
+            if path.getName().startswith(f"{by}=") and (done or files.exists(new_path(path, "_SUCCESS"))):
+                newest[path.getName().removeprefix(f"{by}=")] = f"{store}/{name}/{path.getName()}"
     return newest

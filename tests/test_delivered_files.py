@@ -5,7 +5,8 @@ from datetime import datetime
 
 from strata.operators import quality
 from strata.plans import films, property_sales, taxi
-from strata.specs import MUTATIONS, TRIPS, ZONES
+from strata.sources import csv_scan_typed, newest_parts
+from strata.specs import CARACT, MUTATIONS, TRIPS, ZONES
 
 
 def _sale(**values) -> str:
@@ -73,14 +74,18 @@ def test_corrected_month_replaces_only_that_month(spark, tmp_path):
     zones = spark.createDataFrame([(1, "B", "One", None), (2, "B", "Two", None)], ZONES.schema)
     first, corrected, out = rides((1, 5.0), (2, 0.0), (2, 1.0)), rides((2, 7.0)), str(tmp_path)
     taxi.bronze_to_gold(first, zones, out)
-    january = sorted(p.name for p in (tmp_path / "silver/trips/pickup_month=2024-01").iterdir())
-    once = sorted(map(tuple, taxi.refresh_month(first, corrected, zones, "2024-02", out).collect()))
+    stored = tmp_path / "silver/trips"
+    january = newest_parts(spark, str(stored), "pickup_month")["2024-01"]
+    # A month half written by a job that died: without the mark of a complete one.
+    (stored / "update=2/pickup_month=2024-02").mkdir(parents=True)
+    once = sorted(map(tuple, taxi.refresh_month(corrected, zones, "2024-02", out).collect()))
     assert once == [("2024-01", 1, 5, 1, 5), ("2024-02", 2, 1, 1, 7)]
-    again = sorted(map(tuple, taxi.refresh_month(first, corrected, zones, "2024-02", out).collect()))
+    again = sorted(map(tuple, taxi.refresh_month(corrected, zones, "2024-02", out).collect()))
     assert again == [("2024-01", 1, 5, 1, 5), ("2024-02", 1, 7, 1, 7)]
-    assert january == sorted(p.name for p in (tmp_path / "silver/trips/pickup_month=2024-01").iterdir())
+    assert january == newest_parts(spark, str(stored), "pickup_month")["2024-01"]
+    assert [p.name for p in stored.glob("update=*/*")] == ["pickup_month=2024-02"] * 3
     assert {r.revenue for r in spark.read.parquet(f"{out}/gold/revenue_by_weekday_hour").collect()} == {5, 7}
-    gone = sorted(map(tuple, taxi.refresh_month(first, rides(), zones, "2024-02", out).collect()))
+    gone = sorted(map(tuple, taxi.refresh_month(rides(), zones, "2024-02", out).collect()))
     assert gone == [("2024-01", 1, 5, 1, 5), ("2024-02", 1, 7, 0, 0)]
 
 
@@ -94,3 +99,15 @@ def test_headers_are_compared_for_every_file_of_a_folder(spark, tmp_path):
     assert sorted((r.position, r.header_name, r.matches) for r in found) == [
         (1, "id", True), (1, "id", True), (2, "label", False), (2, "name", True), (3, "more", False),
     ]
+
+
+def test_empty_text_is_not_null_in_any_delimited_file(spark, tmp_path):
+    for spec, sep, encoding in ((CARACT, ";", "UTF-8"), (MUTATIONS, "|", "ISO-8859-1")):
+        texts = [f.name for f in spec.schema if f.dataType.simpleString() == "string"]
+        rows = [{c: '""' for c in texts}, {}, {c: "é " for c in texts}]
+        lines = [sep.join(spec.columns), *[sep.join(row.get(c, "") for c in spec.columns) for row in rows]]
+        # A line of empty fields only needs no value to be read: it has separators.
+        (tmp_path / spec.name).write_text("\n".join([*lines, ""]), encoding=encoding)
+        found = csv_scan_typed(spark, str(tmp_path / spec.name), spec.schema, sep=sep, encoding=encoding).collect()
+        assert [{row[c] for c in texts} for row in found] == [{""}, {None}, {"é "}]
+        assert all(row[c] is None for row in found for c in spec.columns if c not in texts)

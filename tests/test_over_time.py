@@ -46,14 +46,14 @@ def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, tmp_path):
     many = spark.createDataFrame([(user, 1, 3.0, 10) for user in range(50)], RATINGS.schema)
     films.add_to_history(many, store)
     films.add_to_history(ratings_of(spark, [(1, 4, 20)]), store)
-    assert len([p for p in (tmp_path / "history" / "version=2").iterdir() if p.name.startswith("bucket=")]) == 1
+    assert len([p for p in (tmp_path / "history" / "update=2").iterdir() if p.name.startswith("bucket=")]) == 1
     assert films.history(spark, store).count() == 51
 
 
 def test_an_unfinished_batch_leaves_the_history_as_it_was(spark, tmp_path):
     store = str(tmp_path / "history")
     films.add_to_history(ratings_of(spark, [(1, 4, 20)]), store)
-    broken = tmp_path / "history" / "version=2"  # without the mark of a complete version
+    broken = tmp_path / "history" / "update=2"  # without the mark of a complete version
     (broken / "bucket=0").mkdir(parents=True)
     assert [r.valid_from for r in films.history(spark, store).collect()] == [20]
 

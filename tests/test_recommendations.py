@@ -1,6 +1,6 @@
 import numpy as np
 
-from strata.operators.ml import Catalogue, als_recommend
+from strata.operators.ml import Catalogue, als_recommend, best_items
 
 
 def test_search_equals_scoring_all_pairs():
@@ -27,3 +27,14 @@ def test_rarely_rated_items_are_recommended(spark):
     found = als_recommend(spark.createDataFrame(rows, "u long, i long, r double"), "u", "i", "r").collect()
     assert sorted((r["u"], r["rank"]) for r in found) == [(u, n) for u in range(6) for n in range(1, 11)]
     assert all(r["i"] >= 600 and r["i"] % 6 != r["u"] for r in found)
+
+
+def test_items_searched_in_parts_give_the_same_best(spark):
+    rng = np.random.default_rng(2)
+    items = spark.createDataFrame([(i, rng.integers(-3, 4, 3).astype(float).tolist()) for i in range(200)], "id int, features array<float>")
+    users = spark.createDataFrame(
+        [(u, rng.normal(size=3).tolist(), rng.choice(200, 20 * u, replace=False).tolist()) for u in range(10)],
+        "id int, features array<float>, rated array<int>",
+    )
+    whole, parts = (sorted(map(tuple, best_items(users, items, 5, shared).collect())) for shared in (1000, 60))
+    assert whole == parts and len(whole) == 50
