@@ -112,14 +112,17 @@ def fingerprint_edits(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """Fingerprint every text and an edited copy of it, and compare both with the next text.
 
     The edit replaces the last half of the characters by the start of the next
-    text in ascending key order.  Null texts count as empty.
+    text in ascending key order.  Null texts count as empty.  ``positions`` holds
+    for each hash of the fingerprint the place of its words in the text, by which
+    a match can be found again.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
-    rows = rows.withColumn("prints", winnow(F.col("body"))["hash"])
+    rows = rows.withColumn("marks", winnow(F.col("body")))
+    rows = rows.select("id", "body", F.col("marks.hash").alias("prints"), F.col("marks.position").alias("places"))
     rows = with_next(rows, "id", ["body", "prints"])
     half = F.floor(F.length("body") / 2).cast("int")
     edited = F.concat(F.substr("body", F.lit(1), F.length("body") - half), F.substr("next.body", F.lit(1), half))
-    rows = rows.select("id", F.length("body").cast("long").alias("n_chars"), "prints", F.col("next.prints").alias("following"), edited.alias("edited"))
+    rows = rows.select("id", F.length("body").cast("long").alias("n_chars"), "prints", "places", F.col("next.prints").alias("following"), edited.alias("edited"))
     rows = rows.withColumn("edited_prints", winnow(F.col("edited"))["hash"])
     return rows.select(
         F.col("id").alias(key),
@@ -129,4 +132,5 @@ def fingerprint_edits(docs: DataFrame, text: str = "text", key: str = "doc_id")
         _written(F.col("edited_prints")).alias("edited_fingerprint"),
         likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         likeness(F.col("prints"), F.col("following")).alias("near_next"),
+        F.col("places").alias("positions"),
     )

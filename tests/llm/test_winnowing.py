@@ -44,6 +44,9 @@ def test_edits_take_the_next_document(spark):
         edited = text[: len(text) - half] + following[:half]
         assert got[key]["n_chars"] == len(text)
         assert got[key]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        marks = spark.createDataFrame([(text,)], "t string").select(winnow(F.col("t"))).first()[0]
+        assert got[key]["positions"] == [m["position"] for m in marks]
+        assert len(got[key]["positions"]) == len(got[key]["fingerprint"].split())
     assert got[7]["near_edited"] > 0.2 > got[7]["near_next"]
     assert got[1]["fingerprint"] == "" and got[21]["near_next"] == 1.0
 
