@@ -21,16 +21,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import accidents, films, property_sales, taxi
+from strata.plans import accidents, films, places, property_sales, taxi
 from strata.sources import dataset_load, read_table
 from strata.specs import ACCIDENT_TABLES, MOVIES, MUTATIONS, RATINGS, TRIPS, ZONES
+from strata.workspace import temporary_tables
 
 JOBS = ("accidents", "taxi", "property", "films")
 
 
 def _query_functions() -> dict:
     found = {}
-    for module in (accidents, taxi, property_sales, films):
+    for module in (accidents, taxi, property_sales, films, places):
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
@@ -86,16 +87,18 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "query":
-        df = queries[args.name](spark, args.source)
-        if args.write:
-            df.write.mode("overwrite").parquet(args.write)
-        else:
-            df.show(50, truncate=False)
+        with temporary_tables(spark):
+            df = queries[args.name](spark, args.source)
+            if args.write:
+                df.write.mode("overwrite").parquet(args.write)
+            else:
+                df.show(50, truncate=False)
         return 0
     csv_dir = getattr(args, "csv_dir", None)
     if not args.source and not csv_dir:
         parser.error("give --source (or --csv-dir, except for taxi)")
-    run_job(spark, args.command, args.source, csv_dir, args.out.rstrip("/")).show(truncate=False)
+    with temporary_tables(spark):
+        run_job(spark, args.command, args.source, csv_dir, args.out.rstrip("/")).show(truncate=False)
     return 0
 
 

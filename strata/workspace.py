@@ -4,15 +4,24 @@ On a cluster, ``spark.checkpoint.dir`` names a folder every executor can
 reach; jobs write their intermediate and output tables below it, so that a
 lost executor never takes written data with it.  A local session without
 that setting gets a fresh folder of its own.
+
+Results are computed lazily, so the tables they read must outlive the function
+that made them.  A job that writes its result wraps the work in
+:func:`temporary_tables`, which removes those tables once they are not needed.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set one for local sessions that lack it."""
@@ -39,10 +48,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     single time, and a lost executor does not lose them.
     """
     path = fresh_dir(df.sparkSession, name)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving, also after an error, the tables that :func:`stored` wrote within.
+
+    Write or collect results before leaving: what still reads those tables
+    fails afterwards.  Of nested blocks, each removes its own tables.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small result once and keep it in the shared checkpoint folder.
 

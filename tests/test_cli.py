@@ -3,7 +3,7 @@ from strata.__main__ import _query_functions, main
 
 def test_every_dataset_query_is_reachable():
     names = _query_functions()
-    for expected in ("severity_by_weather", "top_zone_routes", "price_per_m2_by_commune", "genre_popularity"):
+    for expected in ("severity_by_weather", "top_zone_routes", "price_per_m2_by_commune", "genre_popularity", "accident_clusters"):
         assert expected in names
     assert "load_raw" not in names and "bronze_to_gold" not in names
 

@@ -1,6 +1,13 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from strata.workspace import fresh_dir, materialize, shared_root
+from strata.workspace import fresh_dir, materialize, shared_root, stored, temporary_tables
+
+
+def folder_of(df) -> str:
+    return os.path.dirname(df.inputFiles()[0].removeprefix("file://"))
 
 
 def test_fresh_dirs_are_distinct_and_under_the_shared_root(spark):
@@ -15,3 +22,15 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     kept = materialize(df)
     assert sorted(tuple(r) for r in kept.collect()) == [(7, 49), (8, 64), (9, 81)]
     assert "Range" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    before = stored(spark.range(3), "before")
+    with temporary_tables(spark):
+        outer = folder_of(stored(spark.range(4), "outer"))
+        with pytest.raises(ZeroDivisionError), temporary_tables(spark):
+            inner = folder_of(stored(spark.range(5), "inner"))
+            1 / 0
+        assert os.path.exists(outer) and not os.path.exists(inner)
+    assert not os.path.exists(outer)
+    assert before.count() == 3 and stored(spark.range(6), "after").count() == 6
