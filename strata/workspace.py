@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,11 +47,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     For results that later steps read more than once: they are computed a
     single time, and a lost executor does not lose them.
     """
-    path = fresh_dir(df.sparkSession, name)
-    made = _temporary.get()
-    if made is not None:
-        made.append(path)
-    df.write.parquet(path)
+    return stored_in_turn([df], name)
+
+
+def stored_in_turn(parts: Iterable[DataFrame], name: str) -> DataFrame:
+    """Like :func:`stored` for a table in one or more parts, computed one after another."""
+    path = None
+    for df in parts:
+        if path is None:
+            path = fresh_dir(df.sparkSession, name)
+            made = _temporary.get()
+            if made is not None:
+                made.append(path)
+        df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.workspace import fresh_dir, materialize, shared_root, stored, temporary_tables
+from strata.workspace import fresh_dir, materialize, shared_root, stored, stored_in_turn, temporary_tables
 
 
 def folder_of(df) -> str:
@@ -34,3 +34,9 @@ def test_temporary_tables_go_and_others_stay(spark):
         assert os.path.exists(outer) and not os.path.exists(inner)
     assert not os.path.exists(outer)
     assert before.count() == 3 and stored(spark.range(6), "after").count() == 6
+
+
+def test_parts_are_stored_as_one_table(spark):
+    with temporary_tables(spark):
+        rows = stored_in_turn((spark.range(i, i + 2) for i in (0, 2, 4)), "parts")
+        assert sorted(r[0] for r in rows.collect()) == [0, 1, 2, 3, 4, 5]
