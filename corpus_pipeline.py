@@ -3,7 +3,8 @@
 Each stage takes all rows that the one before it kept and returns the columns
 of ``documents``; the last returns pieces of training sequences.  Between
 stages the rows are written below the shared folder and read again, so a later
-stage never repeats an earlier one.
+stage never repeats an earlier one.  What a stage stored for its own use is
+removed once its rows are written.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import exact_dedup, packing, pii, quality, queries, simhash
 from strata.llm.tokens import vocabulary_file
-from strata.workspace import stored
+from strata.workspace import fresh_dir, temporary_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,5 +56,9 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``."""
     docs = queries.documents(spark, folder)
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            kept = stage(spark, docs, folder)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return STAGES[-1][1](spark, docs, folder)

@@ -1,7 +1,10 @@
 import hashlib
 import re
 
-from strata.llm.exact_dedup import drop_copies, mark_copies
+import pytest
+from pyspark.sql import functions as F
+
+from strata.llm.exact_dedup import drop_copies, flag_repeats, mark_copies
 
 ROWS = [
     (5, "same  text"), (2, "same\ttext"), (9, "same text"), (1, "other"), (3, None), (4, ""), (7, " "), (8, "\n"),
@@ -25,9 +28,20 @@ def test_marks_every_row_as_brute_force_does(spark):
     assert sorted(map(tuple, mark_copies(docs).collect())) == expected(ROWS)
 
 
-def test_a_full_filter_changes_nothing(spark):
+@pytest.mark.parametrize("filters", [{"bits_per_text": 0}, {"texts_per_filter": 5}])
+def test_a_full_filter_and_several_filters_change_nothing(spark, filters):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string")
-    assert sorted(map(tuple, mark_copies(docs, bits=2).collect())) == expected(ROWS)
+    assert sorted(map(tuple, mark_copies(docs, **filters).collect())) == expected(ROWS)
+    assert sorted(r["doc_id"] for r in drop_copies(docs, **filters).collect()) == sorted({e[1] for e in expected(ROWS)})
+
+
+@pytest.mark.parametrize("texts_per_filter", [10_000, 2_000])
+def test_few_texts_that_occur_once_are_suspected(spark, texts_per_filter):
+    once = spark.range(5_000).select(F.sha2(F.col("id").cast("string"), 256).alias("sha"), F.lit(False).alias("copied"))
+    twice = spark.range(500).select(F.sha2(F.concat(F.lit("c"), F.col("id") % 250), 256).alias("sha"), F.lit(True).alias("copied"))
+    rows = flag_repeats(once.union(twice), texts_per_filter=texts_per_filter)
+    suspects = {r["copied"]: r["count"] for r in rows.filter("suspect").groupBy("copied").count().collect()}
+    assert suspects[True] == 500 and suspects[False] < 150
 
 
 def test_drop_keeps_columns_with_any_name(spark):
