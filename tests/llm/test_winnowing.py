@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from strata.llm.winnowing import fingerprint_edits, winnow
+from strata.llm.winnowing import GRAM, WINDOW, fingerprint_edits, likeness, winnow
 
 
 def words(n, start=0):
@@ -27,6 +27,26 @@ def test_minima_cover_every_window_and_take_the_rightmost_tie(spark):
         assert all(p["hash"] == hashes[p["position"]] for p in prints)
 
 
+def test_default_settings_choose_the_rightmost_minimum_of_every_window(spark):
+    texts = [words(400), ("again and again " * 60).strip(), words(30) + " " + words(30), words(GRAM), words(GRAM + WINDOW)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    # Hashes of two words are hashed in pairs.
+    pair = "xxhash64(xxhash64(w[i]), xxhash64(w[i + 1]))"
+    grams = f"transform(sequence(0, size(w) - 4), i -> xxhash64({pair}, {pair.replace('i + 1', 'i + 3').replace('w[i]', 'w[i + 2]')}))"
+    for hashes, prints in df.selectExpr("t", "split(t, ' +') as w").select(F.expr(grams), winnow(F.col("t"))).collect():
+        rank = [h >> 30 for h in hashes]
+        width = min(WINDOW, len(rank))
+        want = {max(range(i, i + width), key=lambda j: (-rank[j], j)) for i in range(len(rank) - width + 1)}
+        assert [p["position"] for p in prints] == sorted(want)
+
+
+def test_likeness_is_the_share_of_common_hashes(spark):
+    pairs = [([1, 2, 3], [2, 3, 4, 4]), ([], []), ([1], []), ([5, 5], [5]), ([1, 2], [3])]
+    df = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    want = [len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0 for a, b in pairs]
+    assert [r[0] for r in df.select(likeness(F.col("a"), F.col("b"))).collect()] == want
+
+
 def test_a_shared_passage_shares_a_hash(spark):
     shared = words(19, 5000)
     df = spark.createDataFrame([(words(80) + " " + shared + " " + words(40, 900),), (words(33, 2000) + " " + shared,)], "t string")
