@@ -40,7 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.json"))
+    # Worker processes live on for later stages and runs, and so does what they remember.
+    return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), kept_units=100_000)
 
 
 STAGES = [

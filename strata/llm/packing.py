@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import load_encoder, shared_vocabulary
+from strata.llm.tokens import KEPT_UNITS, load_encoder, shared_vocabulary
 
 CAPACITY = 1024
 # Documents that are packed together; bounds what a task holds.
@@ -91,7 +91,13 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> pd.DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id", capacity: int = CAPACITY, end_id: int = 0
+    docs: DataFrame,
+    vocabulary: str,
+    text: str = "text",
+    key: str = "doc_id",
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    kept_units: int = KEPT_UNITS,
 ) -> DataFrame:
     """Tokenise every text, close it with ``end_id`` and pack all tokens into sequences.
 
@@ -99,13 +105,14 @@ def pack_documents(
     sequence_id, offset``, with ``ids`` as little-endian unsigned 32-bit
     integers.  Documents that are read together are packed together, so nothing
     is shuffled.  A null or empty text is its end id alone; rows with equal or
-    null keys are packed one by one.
+    null keys are packed one by one.  ``kept_units`` trades the workers' memory
+    for time: it is the number of encoded pieces of text that each remembers.
     """
     shared = shared_vocabulary(docs.sparkSession, vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(shared.value)
+        encoder = load_encoder(shared.value, kept_units)
         used = TaskContext.get().partitionId() << 36
         for rows in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
             ids = [encoder.ids(t) + end for t in rows["body"].to_pylist()]

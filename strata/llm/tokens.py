@@ -23,7 +23,8 @@ ID = np.dtype("<u4")
 _UNITS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # Any other white space may join a run of blanks, which must then not be cut.
 _RARE_BLANKS = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_KEPT_UNITS, _KEPT_LENGTH = 600_000, 64
+# Pieces that a worker process keeps; 600,000 take about 150 MB.
+KEPT_UNITS, _KEPT_LENGTH = 600_000, 64
 # Blanks, Latin letters and visible ASCII: such texts are split here as the vocabulary's own splitter does.
 _PLAIN = re.compile(r"[ \t\n\r!-~À-ÖØ-öø-ɏ]*")
 _PRE_TOKENS = re.compile(
@@ -48,8 +49,9 @@ def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 class Encoder(dict):
     """Maps texts to token ids; as a dictionary it holds the ids of units, as bytes."""
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, kept: int = KEPT_UNITS) -> None:
         super().__init__()
+        self.kept = kept
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -66,7 +68,7 @@ class Encoder(dict):
             ids = struct.pack(f"<{len(found)}I", *found)
         else:
             ids = self._encode(unit)
-        if len(unit) <= _KEPT_LENGTH and len(self) < _KEPT_UNITS:
+        if len(unit) <= _KEPT_LENGTH and len(self) < self.kept:
             self[unit] = ids
         return ids
 
@@ -86,6 +88,6 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def load_encoder(vocabulary: str) -> Encoder:
+def load_encoder(vocabulary: str, kept: int = KEPT_UNITS) -> Encoder:
     """One encoder for each worker process and vocabulary."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, kept)
