@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import components
+from strata.operators.graph import components
 from strata.workspace import stored
 
 SHINGLE, RADIUS = 4, 4

@@ -5,26 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.workspace import stored
+from strata.workspace import materialize
 
 
-def reachable_minimum(links: DataFrame) -> DataFrame:
-    """Smallest node that each linked node reaches: ``node, root``.
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+
 
-    ``links`` has ``a`` and ``b``.  In each round every node takes the smallest
-    root among its own and its neighbours', and then the root of that root, so
-    distances halve; a node's neighbours are reduced to a minimum before the
-    shuffle.  It ends when no root changes.
+def components(links: DataFrame) -> DataFrame:
+    """Smallest node that each linked node reaches: ``node, root``, for all nodes but the roots.
+
+    ``links`` has the columns ``a`` and ``b``.  Each round first hangs a
+    node's larger neighbours below its smallest one, then does the same with
+    its smaller neighbours, until every component is a star.  Rounds grow with
+    the logarithm of a component's size; a node's neighbours are reduced to
+    their minimum before any shuffle.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct()
-    both = stored(both, "graph-links")
-    roots = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")), "graph-roots")
+    now = links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    now = materialize(now)
+    state = _state(now)
     while True:
-        offered = both.join(roots.withColumnRenamed("node", "other"), "other").select("node", "root")
-        least = roots.union(offered).groupBy("node").agg(F.min("root").alias("near"))
-        jumped = least.join(roots.select(F.col("node").alias("near"), F.col("root").alias("far")), "near", "left")
-        moved = jumped.select("node", F.least("near", "far").alias("root"))
-        now = stored(moved.join(roots.withColumnRenamed("root", "was"), "node"), "graph-roots")
-        roots = now.select("node", "root")
-        if now.filter("root <> was").isEmpty():
-            return roots
+        both = now.unionByName(now.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        larger = both.join(least, "node").filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        larger = materialize(larger.distinct())
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = larger.join(least, "node").filter("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        now = materialize(smaller.unionByName(least.select("node", F.col("least").alias("root"))).distinct())
+        before, state = state, _state(now)
+        if state == before:
+            return now
+
+
+def reachable_minimum(links: DataFrame) -> DataFrame:
+    """Smallest node that each linked node reaches: ``node, root``, roots included.
+
+    ``links`` has ``a`` and ``b``.  Rounds grow with the logarithm of a
+    component's size, also for long chains.
+    """
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))

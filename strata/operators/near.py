@@ -34,6 +34,16 @@ def _cells_around(band: Column, height: float, angle: float) -> Column:
     return F.greatest(F.floor(F.lit(360.0) / _reach(edge, angle)), F.lit(1))
 
 
+def near_together(lat: Column, lon: Column, radius_m: float) -> Column:
+    """Cell of a point on a finer grid: any two points that share one are at most ``radius_m`` apart."""
+    side = math.degrees(radius_m * (1 - 1e-6) / EARTH_RADIUS_M / math.sqrt(2))
+    band = F.floor(lat / side)
+    # Cells are widest at the edge nearer the equator.
+    edge = F.least(F.abs(band * side), F.abs((band + 1) * side))
+    around = F.ceil(F.lit(360.0 / side) * F.greatest(F.cos(F.radians(edge)), F.lit(1e-12)))
+    return F.struct(band.alias("band"), F.floor((lon + 180) * around / 360).alias("column"))
+
+
 def near_pairs(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of different tables' points at most ``radius_m`` apart, with ``metres`` between them.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import parse_decimal_comma, within_bounds
 from strata.operators.graph import reachable_minimum
-from strata.operators.near import near_pairs
+from strata.operators.near import distance_m, near_pairs, near_together
 from strata.operators.spelled import made_alike, within_edits
 from strata.plans.accidents import KEY, load_raw
 from strata.plans.property_sales import load_mutations
@@ -58,6 +58,30 @@ def accidents_near_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return accidents_around(load_mutations(spark, source_dir), located_accidents(load_raw(spark, source_dir, CARACT)))
 
 
+def _linked_cells(dense: DataFrame, radius_m: float) -> DataFrame:
+    """Cells whose places are linked, directly or through others: ``cell, cluster``.
+
+    ``dense`` has ``cell, spot, lat, lon``.  A cell is named after one of its
+    places, and all of its places are near each other.  Most cells are linked by
+    those namesakes alone; other places are measured only between cells that are
+    still apart.
+    """
+    one, two = (dense.where("cell = spot").select("cell", *[F.col(c).alias(f"{p}{c}") for c in ("lat", "lon")]) for p in ("", "other_"))
+    met = near_pairs(one, two.withColumnRenamed("cell", "other"), radius_m).where("cell < other")
+    joined = reachable_minimum(stored(met.select(F.col("cell").alias("a"), F.col("other").alias("b")), "linked-cells"))
+    groups = one.join(joined.withColumnRenamed("node", "cell"), "cell", "left").withColumn("root", F.coalesce("root", "cell"))
+    groups = stored(groups, "cell-groups")
+    others = groups.select(*[F.col(c).alias(f"other_{c}") for c in groups.columns])
+    # Each place is at most a radius away from its cell's namesake.
+    apart = near_pairs(groups, others, 3 * radius_m).where("root < other_root").select("cell", "other_cell", "root", "other_root")
+    places = dense.select("cell", "lat", "lon")
+    pairs = apart.join(places, "cell").join(places.select(*[F.col(c).alias(f"other_{c}") for c in places.columns]), "other_cell")
+    near = pairs.where(distance_m(*map(F.col, ("lat", "lon", "other_lat", "other_lon"))) <= radius_m)
+    roots = reachable_minimum(stored(near.select(F.col("root").alias("a"), F.col("other_root").alias("b")).distinct(), "linked-groups"))
+    named = groups.select("cell", "root").join(roots.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root", "left")
+    return named.select("cell", F.coalesce("cluster", "root").alias("cluster"))
+
+
 def dense_groups(accidents: DataFrame, radius_m: float = CLUSTER_M, least: int = CLUSTER_LEAST) -> DataFrame:
     """Accidents with the cluster they belong to: ``Num_Acc, lat, long, dense, cluster``.
 
@@ -65,17 +89,24 @@ def dense_groups(accidents: DataFrame, radius_m: float = CLUSTER_M, least: int =
     Dense ones near each other share a cluster, named after its smallest number;
     others near a dense one belong to the smallest such cluster.  Accidents at one
     place are near the same ones, so places are measured and linked, not accidents.
+
+    Places are dealt into cells so small that all in one are near each other.  A
+    cell with ``least`` accidents is dense as a whole; only places of emptier
+    cells are measured, so the pairs grow with the accidents, not with their square.
     """
-    spots = stored(accidents.groupBy("lat", "lon").agg(F.min(KEY).alias("spot"), F.count(F.lit(1)).alias("n")), "accident-places")
+    spots = accidents.groupBy("lat", "lon").agg(F.min(KEY).alias("spot"), F.count(F.lit(1)).alias("n"))
+    spots = stored(spots.withColumn("at", near_together(F.col("lat"), F.col("lon"), radius_m)), "accident-places")
+    spots = stored(spots.join(spots.groupBy("at").agg(F.sum("n").alias("held")), "at"), "places-in-cells")
+    emptier = spots.where(F.col("held") < least)
     others = spots.select(F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), F.col("spot").alias("other"), F.col("n").alias("others"))
-    pairs = stored(near_pairs(spots, others, radius_m).select("spot", "other", "others"), "near-places")
-    dense = stored(pairs.groupBy("spot").agg(F.sum("others").alias("near")).where(F.col("near") >= least).select("spot"), "dense-places")
-    links = pairs.join(dense, "spot").join(dense.withColumnRenamed("spot", "other"), "other")
-    clusters = reachable_minimum(links.select(F.col("spot").alias("a"), F.col("other").alias("b")))
-    joined = pairs.join(clusters.select(F.col("node").alias("other"), F.col("root").alias("cluster")), "other")
-    belongs = joined.groupBy("spot").agg(F.min("cluster").alias("smallest"), F.max_by("cluster", F.col("spot") == F.col("other")).alias("own"))
-    named = spots.join(belongs, "spot", "left").join(dense.withColumn("dense", F.lit(True)), "spot", "left")
-    found = named.select("lat", "lon", F.coalesce("dense", F.lit(False)).alias("dense"), F.when(F.col("dense"), F.col("own")).otherwise(F.col("smallest")).alias("cluster"))
+    pairs = stored(near_pairs(emptier.select("spot", "lat", "lon"), others, radius_m).select("spot", "other", "others"), "near-places")
+    reached = pairs.groupBy("spot").agg(F.sum("others").alias("near")).where(F.col("near") >= least).select("spot")
+    dense = stored(spots.where(F.col("held") >= least).unionByName(emptier.join(reached, "spot")), "dense-places")
+    dense = stored(dense.join(dense.groupBy("at").agg(F.min("spot").alias("cell")), "at").select("cell", "spot", "lat", "lon"), "dense-cells")
+    named = stored(dense.select("cell", "spot").join(_linked_cells(dense, radius_m), "cell").select("spot", "cluster"), "place-clusters")
+    around = pairs.join(named.withColumnRenamed("spot", "other"), "other").groupBy("spot").agg(F.min("cluster").alias("smallest"))
+    found = spots.join(named, "spot", "left").join(around, "spot", "left")
+    found = found.select("lat", "lon", F.col("cluster").isNotNull().alias("dense"), F.coalesce("cluster", "smallest").alias("cluster"))
     return accidents.join(found, ["lat", "lon"]).select(KEY, "lat", F.col("lon").alias("long"), "dense", "cluster")
 
 

@@ -3,7 +3,7 @@ import re
 
 import xxhash
 
-from strata.llm.components import components
+from strata.operators.graph import components
 from strata.llm.simhash import drop_near_duplicates, near_duplicates, near_links, simhash
 
 

@@ -46,6 +46,37 @@ def test_components_of_chains_and_rings(spark):
     assert found == {**{i: 10 for i in range(10, 41)}, 3: 3, 50: 3, 51: 3, 7: 7}
 
 
+def test_clusters_equal_those_of_measuring_all(spark):
+    rng = random.Random(5)
+    spots = [(45 + rng.gauss(0, 0.03), 5 + rng.gauss(0, 0.04)) for _ in range(400)]
+    # Two crowded places just within reach of each other, and a chain of single accidents.
+    spots += [(46 + rng.random() / 1e4, 5.0) for _ in range(40)] + [(46.0088 + rng.random() / 1e4, 5.0) for _ in range(40)]
+    spots += [(47.0, 5 + i * 0.012) for i in range(30)]
+    rng.shuffle(spots)
+    near = [[b for b, q in enumerate(spots) if metres(p, q) <= 1000] for p in spots]
+    dense = {a for a, found in enumerate(near) if len(found) >= 3}
+    cluster = {a: a for a in dense}
+    for _ in spots:
+        cluster = {a: min(cluster[b] for b in near[a] if b in dense) for a in dense}
+    wanted = {a: (a in dense, cluster.get(a, min((cluster[b] for b in near[a] if b in dense), default=None))) for a in range(len(spots))}
+    accidents = spark.createDataFrame([(a, *p) for a, p in enumerate(spots)], "Num_Acc long, lat double, lon double")
+    assert {r["Num_Acc"]: (r["dense"], r["cluster"]) for r in places.dense_groups(accidents).collect()} == wanted
+
+
+def test_a_crowd_is_not_measured_pair_by_pair(spark, monkeypatch):
+    measured = []
+
+    def counted(*tables):
+        found = near_pairs(*tables)
+        measured.append(found.count())
+        return found
+
+    monkeypatch.setattr(places, "near_pairs", counted)
+    crowd = spark.range(3000).selectExpr("id as Num_Acc", "48 + id / 1e6 as lat", "2 + id / 1e6 as lon")
+    assert places.dense_groups(crowd).where("dense and cluster = 0").count() == 3000
+    assert sum(measured) < 3000
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
