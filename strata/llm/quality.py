@@ -3,9 +3,10 @@
 Every document has a score, and of two documents the one with the higher score
 is the better one with a probability that grows with the difference.  The
 scores are learned from preference pairs, a good document before a bad one, by
-logistic loss on the difference of their features.  The cut between good and
-bad is the quantile of the training scores that leaves as large a share below
-it as there are bad documents.
+logistic loss on the difference of their features.  Every labelled document takes
+part: blocks of them are learned side by side, and their weights averaged.  The
+cut between good and bad is the quantile of all training scores that leaves as
+large a share below it as there are bad documents.
 
 Features are the square roots of the shares of hashed byte pairs and triples,
 and how short and how repetitive the text is; all are taken over the whole text.
@@ -22,10 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.join import broadcast_lookup
+from strata.workspace import stored
+
 BUCKETS = 1024
 WIDTH = 2 * BUCKETS + 4
-# The model is fitted on at most this many labelled documents.
-SAMPLE = 6000
+# Labelled documents that are learned together, about.
+BLOCK = 6000
 # Scores from here on mean a good document.
 CUT = 0.3
 
@@ -62,16 +66,12 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(4 * raw, -30, 30)) * (1 - CUT) / CUT)
 
 
-def fit(rows: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-4) -> Ranking:
-    """Learn a ranking from feature rows and whether each is good.
-
-    Without both kinds there is no pair to learn from, and every document
-    counts as good.
-    """
+def fit(rows: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-4) -> np.ndarray | None:
+    """Learn weights from feature rows and whether each is good; None without both kinds, as there is no pair then."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     weights = np.zeros(rows.shape[1], np.float32)
     if not len(better) or not len(worse):
-        return Ranking(weights, 0.0, 1.0)
+        return None
     rng = np.random.default_rng(0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     pairs = max(len(better), len(worse))
@@ -83,30 +83,49 @@ def fit(rows: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-
         slope = decay * weights - (pull / pairs).astype(np.float32) @ rows
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    raw = np.sort(rows @ weights)
-    # Halfway between the two scores on either side of the quantile.
-    threshold = raw[len(worse) - 1 : len(worse) + 1].mean()
-    return Ranking(weights, float(threshold), float(raw.std()) or 1.0)
+    return weights
 
 
 def learn(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id", sample: int = SAMPLE
+    docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id", block: int = BLOCK
 ) -> Ranking:
-    """Fit a ranking on a sample of at most ``sample`` labelled documents, chosen by a hash of the key.
+    """Fit a ranking on all labelled documents, about ``block`` of them at a time.
 
-    Labels are 1 for good and 0 for bad; rows with a null label or key are left out.
+    Labels are 1 for good and 0 for bad; rows with a null label or key are left
+    out.  Without both kinds every document counts as good.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"good": rows["good"], "row": [features(t).tobytes() for t in rows["body"]]})
+            yield rows.drop(columns="body").assign(row=[features(t).tobytes() for t in rows["body"]])
+
+    def fit_block(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        weights = fit(np.frombuffer(b"".join(rows["row"]), np.float32).reshape(-1, WIDTH), rows["good"].to_numpy(bool))
+        return pd.DataFrame({"weights": [] if weights is None else [weights]})
 
     marked = labels.select(F.col(key).alias("id"), (F.col(label) == 1).alias("good")).dropna()
-    chosen = marked.orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    found = texts.join(F.broadcast(chosen), "id").select("good", "body").mapInPandas(describe, "good boolean, row binary").toPandas()
-    rows = np.frombuffer(b"".join(found["row"]), np.float32).reshape(-1, WIDTH)
-    return fit(rows, found["good"].to_numpy(bool))
+    found = stored(broadcast_lookup(texts, marked, "id", "inner"), "labelled-texts")
+    blocks = max(round(found.count() / block), 1)
+    kind = found.schema["id"].dataType.simpleString()
+    dealt = found.select("id", "good", "body", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    described = dealt.mapInPandas(describe, f"id {kind}, good boolean, block long, row binary")
+    fitted = described.groupBy("block").applyInPandas(fit_block, "weights array<float>")
+    means = fitted.select(F.posexplode("weights")).groupBy("pos").agg(F.avg("col").alias("weight")).orderBy("pos").collect()
+    if not means:
+        return Ranking(np.zeros(WIDTH, np.float32), 0.0, 1.0)
+    weights = np.array([r["weight"] for r in means], np.float32)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"good": rows["good"], "raw": [float(features(t) @ weights) for t in rows["body"]]})
+
+    raw = stored(found.select("good", "body").mapInPandas(judge, "good boolean, raw double"), "training-scores")
+    count, bad, spread = raw.agg(F.count("raw"), F.count_if(~F.col("good")), F.stddev_pop("raw")).first()
+    # Halfway between the two scores on either side of the quantile.
+    sides = raw.agg(F.percentile_approx("raw", [(bad - 0.5) / count, (bad + 0.5) / count], 100_000)).first()[0]
+    return Ranking(weights, sum(sides) / 2, spread or 1.0)
 
 
 def score(docs: DataFrame, ranking: Ranking, text: str = "text", key: str = "doc_id") -> DataFrame:

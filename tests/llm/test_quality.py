@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from strata.llm import quality
 from strata.llm.quality import CUT, keep_good, learn, score
 
 
@@ -30,6 +31,17 @@ def test_held_out_documents_are_told_apart(spark):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, s in scores.items() if s >= CUT}
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    rows = documents(300)
+    docs = spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, q) for k, _, q in rows], "doc_id long, quality int")
+    ranking = learn(docs, labels, block=60)
+    raw = sorted(float(quality.features(t) @ ranking.weights) for _, t, _ in rows)
+    assert abs(ranking.threshold - (raw[74] + raw[75]) / 2) < 1e-5
+    scores = {r["doc_id"]: r["score"] for r in score(docs, ranking).collect()}
+    assert sum((scores[k] >= CUT) == (q == 1) for k, _, q in rows) > 290
+
+
 def test_without_labels_all_are_good(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     ranking = learn(docs, spark.createDataFrame([], "doc_id long, quality int"))
