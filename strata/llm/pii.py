@@ -3,9 +3,10 @@
 The patterns find email addresses, IPv4 addresses, card numbers and phone
 numbers that are complete and well formed.  The tagger, a character-level
 bidirectional LSTM with CRF transitions, learns from spans what personal data
-looks like and where it ends.  It reads overlapping windows around every place
-that could hold some; each character's tag comes from the window it lies
-deepest in, and spans are put together across windows.
+looks like and where it ends.  It reads every stretch of text with a digit or an
+at sign, without which nothing identifies somebody, in overlapping windows; each
+character's tag comes from the window it lies deepest in, and spans are put
+together across windows.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Every address or number of the four kinds holds an at sign or such a stretch.
+# Every well-formed number of the three kinds holds such a stretch.
 _NUMBER = re.compile(r"[0-9][0-9 .()+-]{5,}[0-9]")
+# Whatever is written between blanks and holds a digit or an at sign.
+_SIGNED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 
 WINDOW, CONTEXT = 96, 24
 # The tagger is fitted on at most this many windows of the corpus.
@@ -79,14 +82,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every place that could hold personal data."""
+    """Starts of overlapping windows that cover all words with a digit or an at sign, and what is around them."""
     starts: list[int] = []
-    places = [(m.start(), m.end()) for m in _NUMBER.finditer(text)]
-    at = text.find("@")
-    while at >= 0:
-        places.append((at, at + 1))
-        at = text.find("@", at + 1)
-    for a, b in sorted(places):
+    for a, b in (m.span() for m in _SIGNED.finditer(text)):
         at = max(a - CONTEXT, 0)
         if starts and at < starts[-1] + WINDOW // 2:
             at = starts[-1] + WINDOW // 2
@@ -228,7 +226,7 @@ def learn(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Tagger |
                     first = set(heapq.nsmallest(sample, first))
         yield pd.DataFrame(heapq.nsmallest(sample, first), columns=["place", "body", "tags"])
 
-    texts = docs.select(F.col(text).alias("body")).filter(F.col("body").rlike("@|" + _NUMBER.pattern))
+    texts = docs.select(F.col(text).alias("body")).filter(F.col("body").rlike("[0-9@]"))
     cuts = texts.mapInPandas(cut, "place long, body string, tags binary").distinct()
     rows = cuts.orderBy("place", "body", "tags").limit(sample).collect()
     found = with_loose_forms([(r["body"], np.frombuffer(r["tags"], np.uint8).astype(np.int64)) for r in rows])

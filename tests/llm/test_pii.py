@@ -113,6 +113,14 @@ def test_copies_do_not_crowd_out_other_windows(spark, monkeypatch):
     assert {r[0] for r in rows} <= set(learned) and len(learned) <= 16
 
 
+def test_every_word_with_a_digit_or_at_sign_is_read():
+    # A phone number with slashes and an address longer than a window.
+    for word in ("06/12/34/56/78", "a" * 150 + "@mail.example.com"):
+        text = "plain words " * 30 + word + " plain words" * 30
+        covered = {at + i for at in pii.windows(text) for i in range(pii.WINDOW)}
+        assert covered.issuperset(range(360, 360 + len(word)))
+
+
 def test_overlapping_spans_are_masked_once():
     assert masked("ab cd ef", [(0, 0, 4), (3, 1, 5), (6, 2, 8)]) == "[EMAIL] [CARD]"
 
