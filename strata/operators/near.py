@@ -44,14 +44,8 @@ def near_together(lat: Column, lon: Column, radius_m: float) -> Column:
     return F.struct(band.alias("band"), F.floor((lon + 180) * around / 360).alias("column"))
 
 
-def near_pairs(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of different tables' points at most ``radius_m`` apart, with ``metres`` between them.
-
-    ``points`` has ``lat, lon``, and ``others`` has ``other_lat, other_lon``, all
-    in degrees; their other columns stay.  Each pair comes once for each two
-    rows.  Reduce both tables to different places first: a place that holds a
-    million rows is then measured once.
-    """
+def _dealt(points: DataFrame, others: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """The others with their cell, and the points once for each cell that their circle can touch."""
     angle = radius_m * (1 + 1e-9) / EARTH_RADIUS_M
     height = math.degrees(angle)
     lat, lon, band = F.col("lat"), F.col("lon"), F.col("_band")
@@ -64,6 +58,31 @@ def near_pairs(points: DataFrame, others: DataFrame, radius_m: float) -> DataFra
     ends = [F.floor((lon + side * _reach(lat, angle) + 180) * F.col("_around") / 360) for side in (-1, 1)]
     cells = F.array_distinct(F.transform(F.sequence(*ends), lambda cell: F.pmod(cell, F.col("_around"))))
     asked = asked.withColumn("_cell", F.explode(cells)).drop("_around")
+    return homes, asked
+
 
-    metres = distance_m(lat, lon, F.col("other_lat"), F.col("other_lon"))
+def near_pairs(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of different tables' points at most ``radius_m`` apart, with ``metres`` between them.
+
+    ``points`` has ``lat, lon``, and ``others`` has ``other_lat, other_lon``, all
+    in degrees; their other columns stay.  Each pair comes once for each two
+    rows.  Reduce both tables to different places first: a place that holds a
+    million rows is then measured once.
+    """
+    homes, asked = _dealt(points, others, radius_m)
+    metres = distance_m(*map(F.col, ("lat", "lon", "other_lat", "other_lon")))
     return asked.join(homes, ["_band", "_cell"]).drop("_band", "_cell").withColumn("metres", metres).filter(F.col("metres") <= radius_m)
+
+
+def near_any(points: DataFrame, others: DataFrame, radius_m: float, by: str) -> DataFrame:
+    """Others at most ``radius_m`` from any of a group's points: ``by``, their sum of ``n``, and the least ``metres``.
+
+    Each of the others counts once for a group.  It lies in one cell, where it meets all of
+    the group's points that can be near it, so pairs are summed up where they are found.
+    """
+    homes, asked = _dealt(points, others, radius_m)
+    groups = asked.groupBy(by, "_band", "_cell").agg(F.collect_set(F.struct("lat", "lon")).alias("places"))
+    lat, lon = F.col("other_lat"), F.col("other_lon")
+    metres = F.array_min(F.transform("places", lambda p: distance_m(p["lat"], p["lon"], lat, lon)))
+    met = groups.join(homes, ["_band", "_cell"]).select(by, "n", metres.alias("metres")).filter(F.col("metres") <= radius_m)
+    return met.groupBy(by).agg(F.sum("n").alias("n"), F.min("metres").alias("metres"))

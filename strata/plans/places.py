@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import parse_decimal_comma, within_bounds
 from strata.operators.graph import reachable_minimum
-from strata.operators.near import distance_m, near_pairs, near_together
+from strata.operators.near import distance_m, near_any, near_pairs, near_together
 from strata.operators.spelled import made_alike, within_edits
 from strata.plans.accidents import KEY, load_raw
 from strata.plans.property_sales import load_mutations
@@ -35,22 +35,16 @@ def located_accidents(caract: DataFrame) -> DataFrame:
 def accidents_around(sales: DataFrame, accidents: DataFrame, radius_m: float = NEAR_SALE_M) -> DataFrame:
     """Per sale the accidents at most ``radius_m`` from any of its places, and the distance of the nearest.
 
-    Distances are measured between different places; sales and accidents are
-    counted into them before and out of them after.
+    Sales with the same places are measured once, and so are accidents at one place.
     """
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    lots = sales.select("id_mutation", F.when(located, F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))).alias("place"))
-    lots = stored(lots.distinct(), "sale-places")
+    place = F.when(located, F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    sold = stored(sales.groupBy("id_mutation").agg(F.sort_array(F.collect_set(place)).alias("places")), "sale-places")
     spots = accidents.groupBy(F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon")).agg(F.count(F.lit(1)).alias("n"))
-    near = near_pairs(lots.where("place is not null").select("place.*").distinct(), spots, radius_m)
-    found = lots.join(near.select(F.struct("lat", "lon").alias("place"), "other_lat", "other_lon", "n", "metres"), "place")
-    # Two places of a sale may be near the same accidents.
-    once = found.groupBy("id_mutation", "other_lat", "other_lon", "n").agg(F.min("metres").alias("metres"))
-    counted = once.groupBy("id_mutation").agg(F.sum("n").alias("n"), F.min("metres").alias("nearest_m"))
-    all_sales = lots.groupBy("id_mutation").agg(F.count("place").alias("places"))
-    return all_sales.join(counted, "id_mutation", "left").select(
-        "id_mutation", F.when(F.col("places") > 0, F.coalesce("n", F.lit(0))).cast("long").alias("n_accidents"), "nearest_m"
-    )
+    once = stored(sold.where(F.size("places") > 0).groupBy("places").agg(F.min("id_mutation").alias("first")), "different-places")
+    near = near_any(once.select("first", F.inline("places")), spots, radius_m, "first")
+    counted = once.join(near, "first", "left").select("places", F.coalesce("n", F.lit(0)).alias("n_accidents"), F.col("metres").alias("nearest_m"))
+    return sold.join(counted, "places", "left").select("id_mutation", F.col("n_accidents").cast("long"), "nearest_m")
 
 
 def accidents_near_sales(spark: SparkSession, source_dir: str) -> DataFrame:

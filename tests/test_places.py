@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 
 from strata.operators.graph import reachable_minimum
-from strata.operators.near import EARTH_RADIUS_M, near_pairs
+from strata.operators.near import EARTH_RADIUS_M, near_any, near_pairs
 from strata.operators.spelled import alike, within_edits
 from strata.plans import places, sql
 from tests.helpers import compare_with_sql
@@ -39,6 +39,22 @@ def test_near_pairs_equal_those_of_measuring_all(spark, centre):
     assert pairs == sorted((*a, *b) for a, b in product(one, two) if metres(a, b) <= 700) and pairs
 
 
+def test_others_near_several_points_of_a_group_count_once(spark):
+    rng = random.Random(6)
+    points = [(i % 40, 48 + rng.random() / 50, 2 + rng.random() / 50) for i in range(120)]
+    others = [(48 + rng.random() / 50, 2 + rng.random() / 50, rng.randint(1, 3)) for _ in range(200)]
+    found = near_any(
+        spark.createDataFrame(points, "sale long, lat double, lon double"), spark.createDataFrame(others, "other_lat double, other_lon double, n long"), 500, "sale"
+    )
+    wanted = {}
+    for sale in range(40):
+        nearest = [(min(metres(p[1:], o[:2]) for p in points if p[0] == sale), o[2]) for o in others]
+        near = [(m, n) for m, n in nearest if m <= 500]
+        if near:
+            wanted[sale] = (sum(n for _, n in near), pytest.approx(min(near)[0]))
+    assert {r["sale"]: (r["n"], r["metres"]) for r in found.collect()} == wanted
+
+
 def test_components_of_chains_and_rings(spark):
     chain = [(i, i + 1) for i in range(10, 40)]
     links = [*chain, (3, 50), (50, 51), (51, 3), (7, 7), (40, 12)]
