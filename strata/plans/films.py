@@ -261,27 +261,34 @@ def sessions(ratings: DataFrame, pause_s: int = SESSION_PAUSE_S) -> DataFrame:
     )
 
 
-# A film's signature has one least hash per value; films that agree in both values of a band are compared.
-BANDS, BAND_ROWS = 40, 2
+# A film's signature has one least hash per value; films that agree in all values of a band are compared.
+HASHES = 80
+BANDS = [(at, (at + a) % HASHES, (at + b) % HASHES) for a, b in ((1, 3), (7, 26)) for at in range(HASHES)]
 
 
 def similar_audiences(ratings: DataFrame, least_audience: int = 20, least_similarity: float = 0.3) -> DataFrame:
     """Pairs of films rated by largely the same users: ``movie_a, movie_b, n_common, similarity``.
 
     Similarity is the number of common users over that of all users of either
-    film.  Candidates agree in a band of their MinHash signatures; a pair at the
-    least similarity is one with a chance of 1 - (1 - 0.3 ** 2) ** 40, or 98 %.
+    film.  Candidates agree in a band of their MinHash signatures, and in two thirds of
+    the values that films of the least similarity share on average; some 95 % of pairs at that similarity do.
     Common users are then counted exactly, from the side of the smaller audience.
     """
     audience = stored(ratings.select("movieId", "userId").distinct(), "audiences")
-    least = [F.min(F.xxhash64(F.lit(seed), "userId")).alias(f"h{seed}") for seed in range(BANDS * BAND_ROWS)]
+    least = [F.min(F.xxhash64(F.lit(seed), "userId")).alias(f"h{seed}") for seed in range(HASHES)]
     signed = audience.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), *least).where(F.col("n") >= least_audience)
-    bands = [F.xxhash64(F.lit(at), *[f"h{at * BAND_ROWS + row}" for row in range(BAND_ROWS)]) for at in range(BANDS)]
-    banded = stored(signed.select("movieId", "n", F.explode(F.array(*bands)).alias("band")), "audience-bands")
+    values = F.array(*[F.pmod(F.col(f"h{seed}"), F.lit(2**31 - 1)).cast("int") for seed in range(HASHES)])
+    bands = [F.xxhash64(F.lit(at), *[f"h{seed}" for seed in seeds]) for at, seeds in enumerate(BANDS)]
+    signed = stored(signed.select("movieId", "n", values.alias("signature"), F.array(*bands).alias("bands")), "signatures")
+    banded = signed.select("movieId", "n", F.explode("bands").alias("band"))
     one, two = (banded.select(F.struct("n", "movieId").alias(name), "band") for name in ("small", "large"))
     # Audiences of too different sizes cannot be similar enough.
     met = one.join(two, "band").where((F.col("small") < F.col("large")) & (F.col("small.n") >= least_similarity * F.col("large.n")))
     pairs = met.select("small", "large").distinct()
+    for side in ("small", "large"):
+        pairs = pairs.join(signed.select(F.col("movieId").alias(f"{side}_id"), F.col("signature").alias(f"{side}_signature")), F.col(f"{side}.movieId") == F.col(f"{side}_id"))
+    agreed = F.size(F.array_intersect("small_signature", "large_signature"))
+    pairs = pairs.where(agreed >= least_similarity * HASHES * 2 / 3).select("small", "large")
     common = (
         pairs.join(audience.withColumnRenamed("movieId", "m"), F.col("small.movieId") == F.col("m"))
         .select("small", "large", "userId")
