@@ -1,25 +1,25 @@
 """Join of texts that differ in a few characters, without comparing all of them.
 
-Each edit changes at most two pairs of neighbouring characters.  Two texts at
-most ``k`` edits apart therefore share one of the ``2 k + 1`` pairs that come
-first when each text's pairs are put in one order.  Rare pairs come first, so few
-other texts share them.  Texts too short for that many pairs are found by
-what is left when up to ``k`` characters are taken out.
+Two texts at most ``k`` edits apart have equal rests when the right ``k`` characters
+are taken out of either.  The same holds for their ends of one length, texts that
+are shorter being filled up in front.  So texts meet by what is left of their ends,
+which few others share, and only those that meet are compared.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strata.operators.join import broadcast_lookup
-from strata.workspace import stored
+# Characters of a text's end that make its keys: more are shared by fewer texts, but make more keys.
+END = 12
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def alike(text: str) -> str:
@@ -33,43 +33,25 @@ def made_alike(texts: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else alike(t) for t in texts.astype(object).where(texts.notna(), None)], dtype=object)
 
 
-def character_pairs(text: str) -> list[str]:
-    """Neighbouring characters, with the text's ends as characters; a pair's repeats are numbered."""
-    ended, seen = f"\n{text}\n", Counter()
-    found = []
-    for at in range(len(text) + 1):
-        pair = ended[at : at + 2]
-        seen[pair] += 1
-        found.append(f"{pair}{seen[pair]}")
-    return found
+def end_keys(texts: pd.Series, edits: int) -> np.ndarray:
+    """Per text a number for everything that is left of its end without ``edits`` of its characters.
 
-
-def remains(text: str, edits: int) -> list[str]:
-    """What is left of a text without up to ``edits`` of its characters."""
-    kept = (combinations(text, len(text) - gone) for gone in range(min(edits, len(text)) + 1))
-    return sorted({"".join(letters) for some in kept for letters in some})
+    Equal rests have equal numbers; different ones hardly ever do.
+    """
+    ends = np.array([t[-END:].rjust(END, "\n") for t in texts], dtype=f"U{END}").view(np.uint32).reshape(-1, END).astype(np.uint64)
+    factors = np.array([pow(FACTOR, at + 1, 2**64) for at in range(END - edits)], dtype=np.uint64)
+    rests = [ends[:, list(kept)] @ factors for kept in combinations(range(END), END - edits)]
+    return np.stack(rests, axis=1).view(np.int64)
 
 
 def _keyed(texts: DataFrame, edits: int) -> DataFrame:
-    """One row per group, text and key; texts within reach of each other share a key."""
-    needed = 2 * edits + 1
-
-    @F.pandas_udf("array<string>")
-    def pairs(names: pd.Series) -> pd.Series:
-        return pd.Series([character_pairs(n) if len(n) >= needed - 1 else [] for n in names])
+    """One row per text and key; texts of a group within reach of each other share a key."""
 
-    @F.pandas_udf("array<string>")
-    def short(names: pd.Series) -> pd.Series:
-        # A text that is too short has partners of up to ``edits`` characters more.
-        return pd.Series([remains(n, edits) if len(n) < needed - 1 + edits else [] for n in names])
+    @F.pandas_udf("array<long>")
+    def keys(names: pd.Series) -> pd.Series:
+        return pd.Series(list(end_keys(names, edits)), dtype=object)
 
-    paired = stored(texts.select("group", "name", F.explode(pairs("name")).alias("key")), "character-pairs")
-    counts = paired.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    ordered = broadcast_lookup(paired, counts, "key", "inner").groupBy("group", "name").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("n", "key"))), 1, needed).alias("first")
-    )
-    left = texts.select("group", "name", F.explode(short("name")).alias("key")).withColumn("key", F.concat(F.lit("\n\n"), "key"))
-    return ordered.select("group", "name", F.explode("first.key").alias("key")).unionByName(left)
+    return texts.withColumn("key", F.explode(F.array_distinct(keys("name"))))
 
 
 def within_edits(texts: DataFrame, others: DataFrame, edits: int = 2) -> DataFrame:
@@ -78,12 +60,11 @@ def within_edits(texts: DataFrame, others: DataFrame, edits: int = 2) -> DataFra
     Both tables have ``group`` and ``name``, without nulls or repeated rows.  The
     distance is the fewest characters to insert, delete or replace.
     """
-    both = texts.withColumn("side", F.lit(1)).unionByName(others.withColumn("side", F.lit(2)))
-    both = both.groupBy("group", "name").agg(F.sum("side").alias("side"))
-    # Keys of both tables are put in one order, so they are made together.
-    keyed = stored(_keyed(both.select("group", "name"), edits).join(both, ["group", "name"]), "text-keys")
-    mine = keyed.where("side <> 2").select("group", "key", "name")
-    theirs = keyed.where("side <> 1").select("group", "key", F.col("name").alias("other"))
-    met = mine.join(theirs, ["group", "key"]).where(F.abs(F.length("name") - F.length("other")) <= edits)
-    distance = F.levenshtein("name", "other", edits)
-    return met.select("group", "name", "other").distinct().withColumn("distance", distance).where("distance >= 0")
+    equal = texts.join(others, ["group", "name"]).select("group", "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
+    mine = _keyed(texts.select("group", "name"), edits)
+    theirs = _keyed(others.select("group", "name"), edits).withColumnRenamed("name", "other")
+    # Keys are far more than the texts that Spark would judge small enough to send to every task.
+    met = mine.join(theirs.hint("merge"), ["group", "key"]).where("name <> other").where(F.abs(F.length("name") - F.length("other")) <= edits)
+    # Measured where they meet, so that only pairs within reach are shuffled.
+    near = met.select("group", "name", "other", F.levenshtein("name", "other", edits).alias("distance")).where("distance >= 0")
+    return near.distinct().unionByName(equal)

@@ -6,7 +6,7 @@ import pytest
 
 from strata.operators.graph import reachable_minimum
 from strata.operators.near import EARTH_RADIUS_M, near_any, near_pairs
-from strata.operators.spelled import alike, within_edits
+from strata.operators.spelled import _keyed, alike, within_edits
 from strata.plans import places, sql
 from tests.helpers import compare_with_sql
 
@@ -111,6 +111,25 @@ def test_texts_within_edits_equal_those_of_comparing_all(spark):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
+def test_names_of_few_syllables_are_seldom_compared(spark):
+    syllables = ["mar", "val", "sur", "lan", "ois", "ville", "mont", "ber", "cour", "tor", "bel", "pre"]
+    names = [("x", "rue " + "".join(s)) for s in product(syllables, repeat=3)]
+    keyed = _keyed(spark.createDataFrame(names, "group string, name string"), 2)
+    met = keyed.groupBy("group", "key").count().selectExpr("sum(count * (count - 1) / 2) as pairs").first()["pairs"]
+    assert met < len(names) ** 2 / 2 / 50
+
+
+def test_long_texts_meet_wherever_they_differ(spark):
+    text = "avenue du marechal leclerc"
+    places = [(a, b) for a in range(0, 26, 3) for b in range(a + 1, 26, 4)]
+    edits = [("", "#"), ("##", ""), ("#", "#"), ("", "")]
+    changed = {text[:a] + x + text[a + 1 : b] + y + text[b + 1 :] for (a, b), (x, y) in product(places, edits)}
+    one, two = [("x", text)], [("x", t) for t in sorted(changed | {text})]
+    found = within_edits(*(spark.createDataFrame(t, "group string, name string") for t in (one, two)))
+    wanted = [("x", text, t, edit_distance(text, t)) for _, t in two if edit_distance(text, t) <= 2]
+    assert sorted(map(tuple, found.collect())) == sorted(wanted) and wanted
+
+
 def test_names_made_alike():
     assert alike("  Rue\tde  l'ÉGLISE ") == "rue de l'eglise"
     assert alike("   ") == ""
